@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wikitally.operators import replies as rep
 from wikitally.operators import verdicts as ver
 from wikitally.plans.ranking import TOP_TARGETS_SQL, ranked_targets
-from wikitally.plans.dumps import labelling_targets
+from wikitally.plans.dumps import INFERENCE_TARGETS_SQL, labelling_targets
 from wikitally.sources import sinks, storage
 from wikitally.sources.tables import read_table
 
@@ -189,3 +189,32 @@ JOIN verdicts v ON v.title = replace(p.page_title, '_', ' ')
 """
 
 TARGET_VERDICTS_SQL = TARGET_VERDICTS_SQL_TEMPLATE.format(targets=TOP_TARGETS_SQL)
+
+VERDICT_SUMMARY_SQL = """
+SELECT id, title || ': ' || CASE WHEN canceled THEN 'Canceled' ELSE 'Not Canceled' END
+       || ' (confidence: ' || printf('%.2f', round(confidence, 2)) || ')' || chr(10)
+       || 'Rationale: ' || rationale
+       || CASE WHEN canceled AND penance IS NOT NULL THEN chr(10) || 'Penance: ' || penance ELSE '' END
+       || chr(10) || chr(10) AS summary
+FROM verdicts
+"""
+
+_JSON_OBJECT = """json_object('id', id, 'title', title, 'confidence', confidence,
+                   'canceled', canceled, 'rationale', rationale, 'penance', penance,
+                   'dimension', dimension)"""
+
+VERDICTS_JSON_SQL = f"SELECT id, CAST({_JSON_OBJECT} AS VARCHAR) AS json FROM verdicts"
+
+SEARCH_API_RESPONSE_SQL = f"""
+SELECT id, CAST({_JSON_OBJECT} AS VARCHAR) AS json FROM verdicts WHERE lower(title) LIKE 't%'
+"""
+
+RANDOM_PICK_RESPONSE_SQL = f"""
+SELECT CAST(json_object('result', {_JSON_OBJECT}) AS VARCHAR) AS json
+FROM ({RANDOM_FLAGGED_SQL}) p
+"""
+
+UNLABELLED_TARGETS_SQL = f"""
+SELECT page_id, page_title FROM ({INFERENCE_TARGETS_SQL}) t
+WHERE replace(page_title, '_', ' ') NOT IN (SELECT title FROM verdicts)
+"""

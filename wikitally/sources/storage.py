@@ -71,3 +71,48 @@ def shared_root(spark: SparkSession) -> str:
 def work_area(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the shared root."""
     return f"{shared_root(spark)}/wikitally/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Full paths of the files directly under ``path`` ending in ``suffix``, sorted."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath)
+                  if s.isFile() and s.getPath().getName().endswith(suffix))
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``, creating the parent folder of ``dst``."""
+    fs, jsrc = _fs_and_path(spark, src)
+    jvm = spark.sparkContext._jvm
+    jdst = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(jdst.getParent())
+    if not fs.rename(jsrc, jdst):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def concat_files(spark: SparkSession, parts: list[str], dst: str) -> None:
+    """Write the bytes of ``parts`` one after another into ``dst``."""
+    fs, jdst = _fs_and_path(spark, dst)
+    jvm = spark.sparkContext._jvm
+    out = fs.create(jdst, True)
+    try:
+        for part in parts:
+            pfs, jpart = _fs_and_path(spark, part)
+            stream = pfs.open(jpart)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 16, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
