@@ -22,9 +22,9 @@ def _dump(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelling_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Id, title and body of each ranked article target that has a body."""
-    return enrich.inference_targets(ranked_targets(spark, root),
-                                    read_table(spark, root, "wiki_page"), _dump(spark, root))
+    """Id, title and body of each ranked article target that has a body (materialised once)."""
+    return storage.materialize(enrich.inference_targets(
+        ranked_targets(spark, root), read_table(spark, root, "wiki_page"), _dump(spark, root)))
 
 
 def contexts(spark: SparkSession, root: str, with_news: bool = True) -> DataFrame:

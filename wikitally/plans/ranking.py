@@ -26,13 +26,23 @@ def _members(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATEGOR
                                 read_table(spark, root, "wiki_page"), category)
 
 
-def ranked_targets(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATEGORY,
-                   top_n: int = pop.DEFAULT_TOP_N) -> DataFrame:
-    """The ranked targets of ``category`` computed from the raw tables."""
+def rank_category(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATEGORY,
+                  top_n: int = pop.DEFAULT_TOP_N) -> DataFrame:
+    """The plan ranking the members of ``category`` by total views, first ``top_n`` kept."""
     members = _members(spark, root, category).select("page_id")
     return pop.top_targets(pop.attach_popularity(members, _rollup(spark, root)), top_n)
 
 
+def ranked_targets(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATEGORY,
+                   top_n: int = pop.DEFAULT_TOP_N) -> DataFrame:
+    """The ranked targets, materialised once for jobs that read them from several branches.
+
+    At most ``top_n`` rows; those jobs read the checkpoint instead of re-running the
+    scan and aggregation of every pageview line in each branch.
+    """
+    return storage.materialize(rank_category(spark, root, category, top_n))
+
+
 def monthly_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """Views per (month, page) over every pageview line with a page id."""
     return pop.monthly_pageviews(_lines(spark, root))
@@ -85,7 +95,7 @@ def attach_popularity(spark: SparkSession, root: str,
 def top_targets(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATEGORY,
                 top_n: int = pop.DEFAULT_TOP_N) -> DataFrame:
     """The ``top_n`` most viewed members of ``category`` as entity type 1."""
-    return ranked_targets(spark, root, category, top_n)
+    return rank_category(spark, root, category, top_n)
 
 
 def target_monthly_views(spark: SparkSession, root: str) -> DataFrame:

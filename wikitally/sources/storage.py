@@ -59,6 +59,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -68,6 +70,17 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the shared folder.
+
+    Used for small derived sets that several branches of one job read (the ranked
+    targets, the labelling targets), so the scans behind them run once, and a lost
+    executor re-reads the checkpoint instead of recomputing the ranking.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the shared root."""
     return f"{shared_root(spark)}/wikitally/{name}-{uuid.uuid4().hex[:12]}"
