@@ -118,3 +118,33 @@ def pending_requests(targets: DataFrame, dimensions: DataFrame, replies: DataFra
     answered = (usable_replies(replies).filter(F.col("model") == model)
                 .select("page_id", "dimension").distinct())
     return requests.join(answered, ["page_id", "dimension"], "left_anti")
+
+
+def failure_summary(replies: DataFrame, keys: tuple[str, ...] = ("run_name", "model", "dimension")) -> DataFrame:
+    """Per run, model and rubric: replies, usable ones and failures by reason."""
+    parsed = parsed_replies(replies)
+    reason = F.col("reason")
+    return parsed.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("replies"),
+        F.count_if(reason.isNull()).cast("bigint").alias("usable"),
+        F.count_if(reason == "model_error").cast("bigint").alias("model_error"),
+        F.count_if(reason == "invalid_reply").cast("bigint").alias("invalid_reply"),
+        F.count_if(reason == "no_confidence").cast("bigint").alias("no_confidence"))
+
+
+def labelling_progress(targets: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per (model, dimension) seen in the replies: targets, answered by a usable reply, pending.
+
+    Targets are a bounded set (the ranked targets with a body) and are broadcast;
+    the target count is one row paired with every (model, dimension).
+    """
+    ids = F.broadcast(targets.select("page_id").distinct())
+    answered = (usable_replies(replies).select("model", "dimension", "page_id")
+                .join(ids, "page_id", "left_semi").distinct()
+                .groupBy("model", "dimension").agg(F.count(F.lit(1)).alias("_answered")))
+    pairs = replies.select("model", "dimension").distinct()
+    total = targets.select("page_id").distinct().agg(F.count(F.lit(1)).alias("targets"))
+    return (pairs.join(F.broadcast(total), how="cross").join(answered, ["model", "dimension"], "left")
+            .select("model", "dimension", F.col("targets").cast("bigint").alias("targets"),
+                    F.coalesce("_answered", F.lit(0)).cast("bigint").alias("answered"))
+            .withColumn("pending", F.col("targets") - F.col("answered")))

@@ -65,6 +65,16 @@ def verdict_stats(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def verdict_stats_by(verdicts: DataFrame, *keys: str) -> DataFrame:
+    """The verdict counts and ratios per group (for example per rubric dimension)."""
+    stats = verdicts.groupBy(*keys).agg(
+        F.count_if(F.col("canceled")).cast("bigint").alias("canceled_count"),
+        F.count_if(F.col("revocable") & F.col("canceled")).cast("bigint").alias("revocable_count"),
+        F.avg("confidence").alias("average_confidence"),
+        F.count(F.lit(1)).cast("bigint").alias("total_count"))
+    return verdict_ratios(stats)
+
+
 def verdict_ratios(stats: DataFrame) -> DataFrame:
     """Adds the canceled share of all and the revocable share of canceled, in percent.
 

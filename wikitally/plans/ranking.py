@@ -98,9 +98,19 @@ def top_targets(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATE
     return rank_category(spark, root, category, top_n)
 
 
-def target_monthly_views(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly views of each ranked target."""
-    return pop.target_monthly_views(monthly_pageviews(spark, root), ranked_targets(spark, root))
+def target_monthly_views(spark: SparkSession, root: str,
+                         category: str = pop.DEFAULT_CATEGORY,
+                         top_n: int = pop.DEFAULT_TOP_N) -> DataFrame:
+    """Monthly views of each ranked target.
+
+    The monthly totals are computed once and materialised; the ranking (through
+    the rollup of those totals) and the series both read them, so the pageview
+    lines are scanned a single time.
+    """
+    monthly = storage.materialize(pop.monthly_pageviews(_lines(spark, root)))
+    members = _members(spark, root, category).select("page_id")
+    targets = pop.top_targets(pop.attach_popularity(members, pop.pageview_rollup(monthly)), top_n)
+    return pop.target_monthly_views(monthly, targets)
 
 
 def pageview_rollup_refresh(spark: SparkSession, root: str, monthly_path: str | None = None,

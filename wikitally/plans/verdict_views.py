@@ -50,6 +50,11 @@ def verdict_ratios(spark: SparkSession, root: str) -> DataFrame:
     return ver.verdict_ratios(ver.verdict_stats(_verdicts(spark, root)))
 
 
+def verdict_stats_by_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts and ratios for each rubric dimension."""
+    return ver.verdict_stats_by(_verdicts(spark, root), "dimension")
+
+
 def random_flagged(spark: SparkSession, root: str, dimension: str = "civility",
                    seed: str = "42") -> DataFrame:
     return ver.random_flagged(_verdicts(spark, root), dimension, seed)
@@ -218,3 +223,13 @@ UNLABELLED_TARGETS_SQL = f"""
 SELECT page_id, page_title FROM ({INFERENCE_TARGETS_SQL}) t
 WHERE replace(page_title, '_', ' ') NOT IN (SELECT title FROM verdicts)
 """
+
+VERDICT_STATS_BY_DIMENSION_SQL = """
+SELECT dimension, canceled_count, revocable_count, average_confidence, total_count,
+       CAST(canceled_count AS DOUBLE) / nullif(total_count, 0) * 100 AS cancel_ratio,
+       CAST(revocable_count AS DOUBLE) / nullif(canceled_count, 0) * 100 AS revocable_ratio
+FROM (SELECT dimension, CAST(count(*) FILTER (WHERE canceled) AS BIGINT) AS canceled_count,
+             CAST(count(*) FILTER (WHERE revocable AND canceled) AS BIGINT) AS revocable_count,
+             avg(confidence) AS average_confidence, CAST(count(*) AS BIGINT) AS total_count
+      FROM verdicts GROUP BY dimension) s
+"""
