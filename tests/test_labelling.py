@@ -96,3 +96,31 @@ def test_incremental_pageviews_equals_batch_after_restarts(spark, sf0001):
         stream.incremental_pageviews(spark, watched, tables, checkpoint, max_files_per_trigger=5)
         stream.incremental_pageviews(spark, watched, tables, checkpoint)
     assert spark_rows(stream.monthly_table(spark, tables)) == duck_rows(sf0001, MONTHLY_PAGEVIEWS_SQL)
+    from wikitally.plans.ranking import PAGEVIEW_ROLLUP_SQL, TOP_TARGETS_SQL
+    assert spark_rows(stream.rollup_table(spark, tables)) == duck_rows(sf0001, PAGEVIEW_ROLLUP_SQL)
+
+
+def test_incremental_targets_follow_the_rollup_and_replays_change_nothing(spark, sf0001):
+    from tests.oracle import duck_rows, spark_rows
+    from wikitally.plans.ranking import TOP_TARGETS_SQL, _members
+    from wikitally.sources.pageviews import read_pageview_lines
+    from wikitally.streaming import pageviews as stream
+    import bz2
+    lines = spark.read.parquet(f"{sf0001}/view_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="replay-")
+    for i, f in enumerate(sorted(r.source_file for r in lines.select("source_file").distinct().collect())):
+        text = "\n".join(
+            " ".join([r.project, r.page_title, "null" if r.page_id is None else str(r.page_id),
+                      r.access_method, str(r.view_count), r.view_sequence])
+            for r in lines.filter(lines.source_file == f).collect()) + "\n"
+        with open(os.path.join(folder, os.path.basename(f)), "wb") as out:
+            out.write(bz2.compress(text.encode("utf-8")))
+    parsed = read_pageview_lines(spark, folder)
+    tables = tempfile.mkdtemp(prefix="replay-tables-")
+    members = _members(spark, sf0001).select("page_id")
+    names = sorted(os.listdir(folder))
+    halves = [parsed.filter(parsed.file_name.isin(names[:20])), parsed.filter(~parsed.file_name.isin(names[:20]))]
+    stream.refresh_batch(halves[0], 0, tables, members)
+    stream.refresh_batch(halves[1], 1, tables, members)
+    stream.refresh_batch(halves[1], 1, tables, members)
+    assert spark_rows(stream.targets_table(spark, tables)) == duck_rows(sf0001, TOP_TARGETS_SQL)

@@ -5,9 +5,9 @@ summed per (month, file, page) and stored with dynamic partition overwrite on
 ``ds`` and ``file_name``; a replayed batch rewrites the same partitions, so a
 file is never counted twice.  The months the batch touched are then re-summed
 over all their files (so daily files add up to their month and a late month is
-just another partition), and the rollup and the target entities are rebuilt.
-The stream's checkpoint records which files were processed, so a restart only
-reads new files.
+just another partition).  The rollup moves forward by the change those months
+bring, and the target entities are re-ranked.  The stream's checkpoint records
+which files were processed, so a restart only reads new files.
 """
 
 from __future__ import annotations
@@ -17,20 +17,37 @@ from pyspark.sql import functions as F
 
 from wikitally import schemas
 from wikitally.operators import popularity as pop
-from wikitally.sources import sinks
+from wikitally.sources import sinks, storage
 from wikitally.sources.pageviews import _parse
 
 
 def _tables(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     return {"file_totals": f"{root}/file_totals", "monthly": f"{root}/pageviews_raw",
+            "months_new": f"{root}/batches/months", "delta": f"{root}/batches/delta",
             "rollup": f"{root}/pageview_rollup", "targets": f"{root}/target_entities",
             "malformed": f"{root}/malformed_lines"}
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/_SUCCESS")
+
+
 def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame | None,
                   top_n: int = pop.DEFAULT_TOP_N) -> None:
-    """Fold one micro-batch of parsed lines into the tables under ``root``."""
+    """Fold one micro-batch of parsed lines into the tables under ``root``.
+
+    Every step is keyed by the batch id, so a replayed batch gives the same tables:
+
+    1. per-file totals replace their ``(ds, file_name)`` partitions;
+    2. the touched months are re-summed over all their files into ``batches/months``;
+    3. the change per page (new month totals minus the stored ones) is saved once per
+       batch in ``batches/delta``, before the months are replaced, and reused on replay;
+    4. the touched ``ds`` partitions of the monthly table are replaced;
+    5. rollup snapshot ``batch_id`` is the previous snapshot plus the change, so a batch
+       reads the rollup and its own months, never the whole monthly history;
+    6. the target entities are re-ranked from that rollup.
+    """
     spark = batch.sparkSession
     t = _tables(root)
     lines = batch.filter(~F.col("malformed"))
@@ -41,17 +58,41 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame
     (batch.groupBy("file_name").agg(F.count_if("malformed").alias("malformed"))
      .withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{t['malformed']}/batch={batch_id}"))
-    touched = per_file.select("ds").distinct()
-    totals = spark.read.parquet(t["file_totals"])
-    monthly = (totals.join(F.broadcast(touched), "ds", "left_semi")
-               .groupBy("ds", "page_id").agg(F.sum("view_count").cast("bigint").alias("view_count")))
+
+    touched = batch.select("ds").distinct()
+    months_path = f"{t['months_new']}/batch={batch_id}"
+    (spark.read.parquet(t["file_totals"]).join(F.broadcast(touched), "ds", "left_semi")
+     .groupBy("ds", "page_id").agg(F.sum("view_count").cast("bigint").alias("view_count"))
+     .write.mode("overwrite").parquet(months_path))
+    months = spark.read.parquet(months_path)
+
     sinks.ensure_table(spark, t["monthly"], schemas.MONTHLY_PAGEVIEWS, partition_by=["ds"])
-    sinks.replace_partitions(monthly.select("page_id", "view_count", "ds"), t["monthly"], ["ds"])
-    rollup = pop.pageview_rollup(spark.read.parquet(t["monthly"]))
-    sinks.replace_table(rollup, t["rollup"])
+    delta_path = f"{t['delta']}/batch={batch_id}"
+    if not _complete(spark, delta_path):
+        stored = (spark.read.schema(schemas.MONTHLY_PAGEVIEWS).parquet(t["monthly"])
+                  .join(F.broadcast(months.select("ds").distinct()), "ds", "left_semi")
+                  .select("ds", "page_id", F.col("view_count").alias("_old")))
+        change = (months.join(stored, ["ds", "page_id"], "full_outer")
+                  .groupBy("page_id")
+                  .agg(F.sum(F.coalesce("view_count", F.lit(0)) - F.coalesce("_old", F.lit(0)))
+                       .cast("bigint").alias("delta")))
+        change.write.mode("overwrite").parquet(delta_path)
+    sinks.replace_partitions(months.select("page_id", "view_count", "ds"), t["monthly"], ["ds"])
+
+    previous = sinks.current_snapshot(spark, t["rollup"], before=batch_id)
+    delta = spark.read.parquet(delta_path)
+    if previous is None:
+        rollup = delta.select("page_id", F.col("delta").alias("view_count"))
+    else:
+        rollup = (sinks.read_snapshot(spark, t["rollup"], previous)
+                  .join(delta, "page_id", "full_outer")
+                  .select("page_id", (F.coalesce("view_count", F.lit(0)) + F.coalesce("delta", F.lit(0)))
+                          .cast("bigint").alias("view_count")))
+    sinks.write_snapshot(rollup, t["rollup"], batch_id)
     if members is not None:
-        ranked = pop.top_targets(pop.attach_popularity(members, spark.read.parquet(t["rollup"])), top_n)
-        sinks.replace_table(ranked, t["targets"])
+        current = sinks.read_snapshot(spark, t["rollup"], batch_id)
+        sinks.replace_table(pop.top_targets(pop.attach_popularity(members, current), top_n),
+                            t["targets"])
 
 
 def incremental_pageviews(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -78,12 +119,13 @@ def incremental_pageviews(spark: SparkSession, source: str, root: str, checkpoin
 
 
 def monthly_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_tables(root)["monthly"]).select(
+    return spark.read.schema(schemas.MONTHLY_PAGEVIEWS).parquet(_tables(root)["monthly"]).select(
         F.col("ds").cast("date").alias("ds"), "page_id", "view_count")
 
 
 def rollup_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_tables(root)["rollup"])
+    """The newest complete rollup snapshot."""
+    return sinks.read_snapshot(spark, _tables(root)["rollup"], schema=schemas.PAGEVIEW_ROLLUP)
 
 
 def targets_table(spark: SparkSession, root: str) -> DataFrame:
