@@ -18,22 +18,22 @@ def landing_keys(files: DataFrame) -> DataFrame:
 
 
 def classify_listing(listing: DataFrame, root: str, pageview_folder: str = "pageview") -> DataFrame:
-    """Files of a listing (``path``) as ``file_name, kind``: files in the pageview folder
-    are pageview files, top-level files are dumps; anything deeper is left out."""
-    root = root.rstrip("/")
-    rel = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + _quote(root) + "/", "")
-    rel = F.regexp_replace(rel, r"^/+", "")
-    kind = (F.when(rel.startswith(pageview_folder + "/") & ~rel.substr(len(pageview_folder) + 2, 10**6).contains("/"),
-                   F.lit(PAGEVIEW))
-            .when(~rel.contains("/"), F.lit(DUMP)))
+    """Files of a listing (``path``) as ``file_name, kind``.
+
+    ``root`` is the listed folder as the file system writes it (see
+    ``storage.qualify``).  Files directly in ``<root>/<pageview_folder>/`` are
+    pageview files, files directly in ``root`` are dumps; anything deeper is left out.
+    """
+    prefix = root.rstrip("/") + "/"
+    rel = F.when(F.col("path").startswith(prefix),
+                 F.substring(F.col("path"), len(prefix) + 1, 1 << 30))
+    depth = F.size(F.split(rel, "/"))
+    in_folder = rel.startswith(pageview_folder + "/") & (depth == 2)
+    kind = F.when(in_folder, F.lit(PAGEVIEW)).when(depth == 1, F.lit(DUMP))
     return (listing.select(names.basename("path").alias("file_name"), kind.alias("kind"))
             .filter(F.col("kind").isNotNull()))
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-
-
 def plan_landing(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Manifest ``file_name, key, action`` for local files against landed keys.
 

@@ -15,6 +15,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` as the file system writes it in listings (scheme and authority included)."""
+    fs, jpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(jpath).toString()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
