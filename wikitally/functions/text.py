@@ -71,6 +71,7 @@ def article_markdown(wiki_text: ColumnOrName) -> Column:
     numbered list.  Templates, references, comments, categories and tags are removed.
     """
     text = _strip_common_markup(_col(wiki_text))
+    text = F.regexp_replace(text, r"(?m)^#+[ \t]*", "1. ")
     for level in range(6, 1, -1):
         marks = "=" * level
         text = F.regexp_replace(text, rf"(?m)^{marks}\s*([^=\n]+?)\s*{marks}\s*$",
@@ -80,7 +81,6 @@ def article_markdown(wiki_text: ColumnOrName) -> Column:
     text = F.regexp_replace(text, r"\[\[([^\]|]*)\|([^\]]*)\]\]", "[$2]($1)")
     text = F.regexp_replace(text, r"\[\[([^\]]*)\]\]", "[$1]($1)")
     text = F.regexp_replace(text, r"\[(https?://[^\s\]]+)\s+([^\]]*)\]", "[$2]($1)")
-    text = F.regexp_replace(text, r"(?m)^#\s*", "1. ")
     text = F.regexp_replace(text, r"<[^>]+>", "")
     text = F.regexp_replace(text, r"\n{3,}", "\n\n")
-    return F.trim(text)
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

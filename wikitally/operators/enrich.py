@@ -64,14 +64,18 @@ def build_contexts(targets_with_body: DataFrame, page_type: str = PERSON) -> Dat
         F.col("page_body").alias("wikipedia_body"))
 
 
-def news_titles(contexts: DataFrame, news: DataFrame) -> DataFrame:
+def news_titles(contexts: DataFrame, news: DataFrame, bounded: bool = True) -> DataFrame:
     """``page_id, recent_news``: titles of every news row about the page, by news id.
 
     Every row counts, copies and blank titles included.  The news are cut to the
     context pages first; each page's list is assembled by partial aggregation.
+    Labelling contexts come from the ranked targets (at most ``top_n`` rows), so by
+    default their ids are broadcast and the news table is never shuffled whole;
+    pass ``bounded=False`` for an unbounded set of contexts.
     """
     ids = contexts.select("page_id")
-    lists = (news.join(ids, "page_id", "left_semi")
+    cut = F.broadcast(ids) if bounded else ids
+    lists = (news.join(cut, "page_id", "left_semi")
              .groupBy("page_id")
              .agg(F.array_sort(F.collect_list(F.struct("id", "title"))).alias("_n"))
              .select("page_id", F.transform("_n", lambda n: n.getField("title")).alias("recent_news")))

@@ -77,7 +77,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame
                   .agg(F.sum(F.coalesce("view_count", F.lit(0)) - F.coalesce("_old", F.lit(0)))
                        .cast("bigint").alias("delta")))
         change.write.mode("overwrite").parquet(delta_path)
-    sinks.replace_partitions(months.select("page_id", "view_count", "ds"), t["monthly"], ["ds"])
+    sinks.replace_partitions(months.select("page_id", "view_count", "ds"), t["monthly"], ["ds"],
+                             cluster_by=["page_id"])
 
     previous = sinks.current_snapshot(spark, t["rollup"], before=batch_id)
     delta = spark.read.parquet(delta_path)
