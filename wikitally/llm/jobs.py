@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikitally.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, token_counts
+from wikitally.llm import (
+    exact_dedup,
+    html_text,
+    mixing,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    token_counts,
+)
 from wikitally.llm.common import documents
 
 #: A text with a lower score is predicted to be of low quality.
@@ -84,3 +94,32 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
     found = exact_dedup.equal_texts(documents(spark, root), extra={"text_sha256": digest})
     return found.select("doc_id", F.col("keep_key").alias("keep_id"), "group_size", "kept", "text_sha256")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts per pattern, a digest of the pattern matches, and all spans."""
+    docs = documents(spark, root)
+    found = secrets.find_secrets(docs, secrets.train(docs))
+    base = F.filter("secrets", lambda s: s["kind"] != "tagged")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    return html_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to, by shingles of four words."""
+    found = near_dedup.near_duplicates(documents(spark, root), width=4)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
