@@ -7,8 +7,8 @@ of bits in which two sketches differ estimates how similar the sets are and rule
 meetings.  What remains is confirmed on the full sets.
 
 Bands may hold a large share of all texts, so pairs are not listed band by band.  Each band first
-links its members to one of them, then to others as long as separate groups are left in it; when only few
-comparisons remain, all of them are made.
+compares its members with one of them, which then leaves the band; this repeats as long as the rest is
+not all linked.  When only few comparisons remain, all of them are made.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ SKETCH_BITS = 512
 #: Sketches of sets with a similarity of 0.8 differ in more bits less than once in a million pairs.
 MAX_DIFFERENT_BITS = 120
 #: Comparisons per text up to which all that remain are made at once; doubles with every turn.
-FINAL_PAIRS = 64
+FINAL_PAIRS = 2
 
 _RANDOM = np.random.default_rng(20_240_229)
 _XOR = _RANDOM.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)[:, None]
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         left = split.agg(F.sum((F.col("_all") - F.col("_most")) * F.col("_all").cast("double"))).first()[0]
         if not left:
             break
-        open_rows = now.join(split.select("_band", "main"), F.col("band") == F.col("_band")).drop("_band")
+        open_rows = materialize(now.join(split.select("_band", "main"), F.col("band") == F.col("_band")).drop("_band"))
         last = left <= (FINAL_PAIRS << turn) * n_texts
         if last:
             hubs = open_rows.where("root <> main")
@@ -221,6 +221,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         roots = components(links)
         if last:
             break
+        rows = (open_rows.join(hubs, (F.col("band") == F.col("_b")) & (F.col("id") == F.col("hub")), "left_anti")
+                .select("band", "id", "sketch"))
         turn += 1
 
     if roots is None:
