@@ -15,6 +15,7 @@ from wikitally.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_text,
     secrets,
     token_counts,
 )
@@ -123,3 +124,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to, by shingles of four words."""
     found = near_dedup.near_duplicates(documents(spark, root), width=4)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier document also has."""
+    found = repeated_text.without_repeats(documents(spark, root))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
