@@ -10,8 +10,6 @@ collection's Burrows-Wheeler transform is built.  Suffixes that stand together a
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,7 +85,10 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple
 
 
 def _repeats(table: pa.Table, length: int) -> pa.Table:
-    """(id, start) of the strings in a bucket of segments that a document with a smaller id also has."""
+    """(id, start, end) of runs of strings in a bucket of segments that a document with a smaller id also has.
+
+    A run covers the bytes from start to end.
+    """
     ids, begins = table["id"].to_numpy(), table["begin"].to_numpy()
     known: dict[bytes, int] = {}
     which = np.array([known.setdefault(s, len(known)) for s in table["segment"].to_pylist()])
@@ -101,7 +102,10 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     at = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[row]
     late = ids[row] > least[at]
     found = np.unique(np.stack([ids[row][late], (begins[row] + start[at])[late]]), axis=1)
-    return pa.table({"id": found[0], "start": found[1]})
+    first = np.ones(found.shape[1], bool)
+    first[1:] = (found[0, 1:] != found[0, :-1]) | (found[1, 1:] != found[1, :-1] + 1)
+    last = np.append(first[1:], True)[:len(first)]
+    return pa.table({"id": found[0, first], "start": found[1, first], "end": found[1, last] + length})
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -149,17 +153,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     near = rows.join(places, F.col("id") == F.col("_id")).select("id", "data", "places")
     segments = (map_batches(near, prepare_segments, "id long, begin long, gram binary, segment binary")
                 .select(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"), "id", "begin", "segment"))
-    starts = (segments.groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long")
-              .groupBy(F.col("id").alias("_id")).agg(F.collect_set("start").alias("starts")))
+    starts = (segments.groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long")
+              .groupBy(F.col("id").alias("_id"))
+              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def prepare_removal():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts, kept = [], []
-            for data, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for data, starts, ends in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 edge = np.zeros(len(data) + 1, np.int64)
-                at = np.array(found or [], np.int64)
-                edge[at] += 1
-                np.subtract.at(edge, at + length, 1)
+                np.add.at(edge, np.array(starts or [], np.int64), 1)
+                np.subtract.at(edge, np.array(ends or [], np.int64), 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 counts.append((len(data), int(gone.sum()), spans))
@@ -170,6 +174,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         return work
 
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
-    judged = rows.join(starts, F.col("id") == F.col("_id"), "left").select("id", "data", "starts")
+    judged = rows.join(starts, F.col("id") == F.col("_id"), "left").select("id", "data", "starts", "ends")
     return (map_batches(judged, prepare_removal, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", key))
