@@ -6,9 +6,13 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
+from wikitally.functions.replies import parse_verdict
 from wikitally.operators import enrich
 from wikitally.operators.inference import infer
-from wikitally.plans.labelling import label_entities
+from wikitally.plans.labelling import label_entities, stored_replies
+from wikitally.sources.files import list_source_files
 
 
 class EchoModel:
@@ -56,11 +60,11 @@ def test_labelling_end_to_end_sends_each_request_once(spark):
                            store=store, seed="1")
     rows = {r.title: r for r in first.collect()}
     assert set(rows) == {"Ada Example", "Cy Other"} and rows["Ada Example"].id == "u1"
-    replies = spark.read.parquet(f"{store}/replies").count()
+    replies = stored_replies(spark, store).count()
     again = label_entities(spark, _contexts(spark), _rubrics(spark), verdicts, EchoModel, "echo",
                            store=store, seed="1")
     assert sorted(again.collect()) == sorted(first.collect())
-    assert spark.read.parquet(f"{store}/replies").count() == replies + 2
+    assert stored_replies(spark, store).count() == replies + 2
     assert spark.read.parquet(f"{store}/failures").count() >= 2
 
 
@@ -124,3 +128,18 @@ def test_incremental_targets_follow_the_rollup_and_replays_change_nothing(spark,
     stream.refresh_batch(halves[1], 1, tables, members)
     stream.refresh_batch(halves[1], 1, tables, members)
     assert spark_rows(stream.targets_table(spark, tables)) == duck_rows(sf0001, TOP_TARGETS_SQL)
+
+
+@pytest.mark.parametrize("tail", [" Hope that helps!", "{}", "\n```", ', "x"', "]"])
+def test_text_after_the_object_makes_a_reply_invalid(spark, tail):
+    good = '{"is_toxic": true, "revocable": false, "rationale": "r", "penance": null}'
+    rows = spark.createDataFrame([(good,), (f" {good}\n",), (good + tail,)], "content string")
+    assert [r.v.valid for r in rows.select(parse_verdict("content").alias("v")).collect()] == [True, True, False]
+
+
+def test_prefix_is_compared_from_the_root(spark, tmp_path):
+    for name in ("pageviews-1", "other/pageviews-notes"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("x")
+    found = list_source_files(spark, str(tmp_path), "page").collect()
+    assert [r.path.rsplit("/", 1)[1] for r in found] == ["pageviews-1"]

@@ -24,9 +24,14 @@ def parse_verdict(content: Column | str) -> Column:
     Valid content is one JSON object (white space around it allowed) with boolean
     ``is_toxic`` and ``revocable``, string ``rationale`` and string-or-null ``penance``;
     extra keys are ignored.  Missing keys, wrong types (``5``, ``"true"``), truncated or
-    fenced text are invalid, and then every field is null.
+    fenced text and text after the object are invalid, and then every field is null.
     """
-    doc = F.try_parse_json(_col(content))
+    # The parser stops at the end of a value.  In a list with a closing mark, anything
+    # that follows the object keeps the mark from being the second element.
+    mark = F.md5(_col(content).cast("binary"))
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(content), F.lit(',"'), mark, F.lit('"]')))
+    closed = F.coalesce(F.try_variant_get(listed, "$[1]", "string") == mark, F.lit(False))
+    doc = F.when(closed, F.variant_get(listed, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
     valid = (is_object
              & F.coalesce(_json_type(doc, "is_toxic") == "BOOLEAN", F.lit(False))

@@ -3,6 +3,7 @@ replies, validate and shape them, and upsert the verdicts."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,26 +26,35 @@ def labelling_requests(contexts: DataFrame, rubrics: DataFrame, model: str, run_
 
 
 def stored_replies(spark: SparkSession, store: str) -> DataFrame | None:
+    """All replies of the parts that were written completely; None if there are none."""
     folder = f"{store.rstrip('/')}/replies"
-    return spark.read.parquet(folder) if storage.exists(spark, folder) else None
+    parts = [f"{folder}/{name}" for name in storage.list_children(spark, folder)]
+    done = [part for part in parts if storage.exists(spark, f"{part}/_SUCCESS")]
+    return spark.read.parquet(*done) if done else None
 
 
 def call_pending(spark: SparkSession, requests: DataFrame, client_factory: Callable[[], object],
-                 model: str, store: str, partitions: int | None = None, **call_options) -> DataFrame:
+                 model: str, store: str, partitions: int | None = None, parts: int = 8,
+                 **call_options) -> DataFrame:
     """Call the model for requests with no usable stored reply and append the replies.
 
     Replies are written before anything reads them, so every later step works
-    from the stored table and a retried task cannot change a verdict.
+    from the stored table and a retried task cannot change a verdict.  They are
+    written in ``parts``, so a failed run only loses the replies of the part it was in.
     """
     stored = stored_replies(spark, store)
     pending = requests
     if stored is not None:
         pending = requests.join(rep.usable_replies(stored).select("request_id").distinct(),
                                 "request_id", "left_anti")
-    if partitions:
-        pending = pending.repartition(partitions, "request_id")
-    replies = inf.infer(pending, client_factory, model, **call_options).drop("messages")
-    replies.write.mode("append").parquet(f"{store.rstrip('/')}/replies")
+    pending = storage.materialize(pending)
+    run = uuid.uuid4().hex[:12]
+    for part in range(parts):
+        rows = pending.filter(F.pmod(F.xxhash64("request_id"), F.lit(parts)) == part)
+        if partitions:
+            rows = rows.repartition(partitions, "request_id")
+        replies = inf.infer(rows, client_factory, model, **call_options).drop("messages")
+        replies.write.parquet(f"{store.rstrip('/')}/replies/{run}-{part:03d}")
     return stored_replies(spark, store)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wikitally.sources.storage import qualify
+
 
 def list_source_files(spark: SparkSession, root: str, prefix: str = "",
                       glob: str | None = None) -> DataFrame:
@@ -19,5 +21,5 @@ def list_source_files(spark: SparkSession, root: str, prefix: str = "",
         reader = reader.option("pathGlobFilter", glob)
     listing = reader.load(base).select("path", "length")
     if prefix and not prefix.endswith("/"):
-        listing = listing.filter(listing.path.contains(f"/{prefix}"))
+        listing = listing.filter(listing.path.startswith(f"{qualify(spark, root)}/{prefix}"))
     return listing

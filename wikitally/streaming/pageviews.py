@@ -59,9 +59,13 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame
      .withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{t['malformed']}/batch={batch_id}"))
 
-    touched = batch.select("ds").distinct()
+    # The batch's few months as values, so that only their partitions are read.
+    days = [r.ds for r in batch.select("ds").distinct().collect()]
+    touched = F.col("ds").isin([d for d in days if d is not None])
+    if None in days:
+        touched = F.coalesce(touched, F.lit(True))
     months_path = f"{t['months_new']}/batch={batch_id}"
-    (spark.read.parquet(t["file_totals"]).join(F.broadcast(touched), "ds", "left_semi")
+    (spark.read.parquet(t["file_totals"]).filter(touched)
      .groupBy("ds", "page_id").agg(F.sum("view_count").cast("bigint").alias("view_count"))
      .write.mode("overwrite").parquet(months_path))
     months = spark.read.parquet(months_path)
@@ -70,7 +74,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame
     delta_path = f"{t['delta']}/batch={batch_id}"
     if not _complete(spark, delta_path):
         stored = (spark.read.schema(schemas.MONTHLY_PAGEVIEWS).parquet(t["monthly"])
-                  .join(F.broadcast(months.select("ds").distinct()), "ds", "left_semi")
+                  .filter(touched)
                   .select("ds", "page_id", F.col("view_count").alias("_old")))
         change = (months.join(stored, ["ds", "page_id"], "full_outer")
                   .groupBy("page_id")
