@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 SPACE_RUN = "[ \\t-\\r]+"
 
 
+#: Keys up to which a set of them is sent to every task; 8 MB of numbers.
+MOST_SENT_KEYS = 1_000_000
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
@@ -27,6 +31,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``keys``.
+
+    If the keys are few the rows stay where they are; otherwise both sides are shuffled.
+    """
+    listed = keys.toDF("_listed")
+    if listed.limit(MOST_SENT_KEYS + 1).count() <= MOST_SENT_KEYS:
+        listed = F.broadcast(listed)
+    return rows.join(listed, F.col(key) == F.col("_listed"), "left_semi")
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply a batch function inside each task; ``make`` prepares it once for the task."""

@@ -4,11 +4,14 @@ A text is the set of its word shingles.  Texts with equal sets count as one.  Th
 of MinHash samples with every similar text almost surely (a pair at the threshold is missed once in
 twenty million).  Their samples are also folded into an odd sketch, a bitmap of parities; the number
 of bits in which two sketches differ estimates how similar the sets are and rules out most chance
-meetings.  What remains is confirmed on the full sets.
+meetings.  A second bitmap holds the parities of the whole set: every shingle that only one of two texts
+has changes one bit at most, so the bits in which they differ never exceed the shingles in which they
+differ, and texts just below the threshold are ruled out without losing a pair.  What remains is
+confirmed on the full sets.
 
 Bands may hold a large share of all texts, so pairs are not listed band by band.  Each band first
-compares its members with one of them, which then leaves the band; this repeats as long as the rest is
-not all linked.  When only few comparisons remain, all of them are made.
+compares its members with one of them, which then leaves the band; this repeats while much of the rest
+is not linked.  Then every text is compared with those of its band that it is not linked to.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikitally.llm.common import map_batches
+from wikitally.llm.common import among, map_batches
 from wikitally.llm.components import components
 from wikitally.sources.storage import materialize
 
@@ -30,8 +33,8 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 #: Sketches of sets with a similarity of 0.8 differ in more bits less than once in a million pairs.
 MAX_DIFFERENT_BITS = 120
-#: Comparisons per text up to which all that remain are made at once; doubles with every turn.
-FINAL_PAIRS = 2
+#: Comparisons of bitmaps per text up to which all that remain are made at once; 16 times as many each turn.
+FINAL_PAIRS = 16
 
 _RANDOM = np.random.default_rng(20_240_229)
 _XOR = _RANDOM.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)[:, None]
@@ -79,13 +82,17 @@ def bands(least: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the samples, as 64-bit words."""
-    at = _mix(least.astype(np.uint64) + _SALT) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(at.astype(np.int64), minlength=SKETCH_BITS) & 1
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Bitmap of how often each place is hit, odd or even, as 64-bit words."""
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def odd_sketch(least: np.ndarray) -> np.ndarray:
+    """Parities of the samples."""
+    return parities(_mix(least.astype(np.uint64) + _SALT))
+
+
 @dataclass(frozen=True)
 class Texts:
     """Where the texts are and what counts as similar: 100 * shared shingles >= percent * all of both."""
@@ -100,7 +107,7 @@ class Texts:
         return self.docs.select(F.col(self.key).alias("id"), F.col(self.text).cast("string").alias("text"))
 
     def signatures(self) -> DataFrame:
-        """id, n_shingles, same (equal for equal sets; null for empty ones), bands, sketch."""
+        """id, n_shingles, same (equal for equal sets; null for empty ones), bands, sketch (of samples and set)."""
         rows, width = self.rows(), self.width
         longs = pa.list_(pa.int64())
 
@@ -113,7 +120,7 @@ class Texts:
                     least = samples(hashes) if len(hashes) else None
                     same.append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
                     keys.append(bands(least) if len(hashes) else None)
-                    sketches.append(odd_sketch(least) if len(hashes) else None)
+                    sketches.append(np.concatenate([odd_sketch(least), parities(hashes)]) if len(hashes) else None)
                 return pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
                      pa.array(keys, longs), pa.array(sketches, longs)], names)
@@ -127,7 +134,7 @@ class Texts:
     def sets(self, ids: DataFrame) -> DataFrame:
         """(id, hashes) of the texts with these ids."""
         width = self.width
-        rows = self.rows().join(ids.withColumnRenamed("id", "_i"), F.col("id") == F.col("_i")).select("id", "text")
+        rows = among(self.rows(), ids, "id")
 
         def prepare():
             def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -137,9 +144,11 @@ class Texts:
 
         return map_batches(rows, prepare, rows.select("id").schema.add("hashes", "binary"))
 
-    def confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The (a, b) pairs that are similar on their full sets."""
-        percent = self.percent
+        percent, pairs = self.percent, materialize(pairs)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = materialize(self.sets(ids).dropDuplicates(["id"]))
         left = sets.select(F.col("id").alias("_a"), F.col("hashes").alias("_left"))
         right = sets.select(F.col("id").alias("_b"), F.col("hashes").alias("_right"))
         both = (pairs.join(left, F.col("a") == F.col("_a")).join(right, F.col("b") == F.col("_b"))
@@ -163,10 +172,17 @@ class Texts:
         return map_batches(both, prepare, both.select("a", "b").schema)
 
 
-def _alike(left: str, right: str) -> Column:
-    """Whether two odd sketches differ in few enough bits."""
+def _differing(left: str, right: str, first: int) -> Column:
+    """Number of bits in which two bitmaps differ that begin at word ``first``."""
     return sum(F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i))))
-               for i in range(SKETCH_BITS // 64)) <= MAX_DIFFERENT_BITS
+               for i in range(first, first + SKETCH_BITS // 64))
+
+
+def _alike(percent: int) -> Column:
+    """Whether the sketches of a row and a hub leave it open that they are similar."""
+    most = (100 - percent) * (F.col("n_shingles") + F.col("_n"))
+    return ((_differing("sketch", "_s", SKETCH_BITS // 64) * (100 + percent) <= most)
+            & (_differing("sketch", "_s", 0) <= MAX_DIFFERENT_BITS))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -184,45 +200,47 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         "id", "n_shingles", "first", "bands", "sketch")
     members = materialize(members.withColumns({c: F.when(F.col("id") == F.col("first"), F.col(c))
                                                for c in ("bands", "sketch")}))
-    keyed = members.where("bands IS NOT NULL").select("id", "sketch", F.explode("bands").alias("band"))
+    keyed = members.where("bands IS NOT NULL").select("id", F.explode("bands").alias("band"))
     meeting = keyed.groupBy(F.col("band").alias("_band")).agg(F.min("id").alias("_min"), F.max("id").alias("_max"))
     meeting = meeting.where("_min < _max").select("_band")
-    rows = materialize(keyed.join(meeting, F.col("band") == F.col("_band")).select("band", "id", "sketch").distinct())
-    sets = materialize(texts.sets(rows.select("id").distinct()).dropDuplicates(["id"]))
-    n_texts = sets.count()
+    rows = materialize(keyed.join(meeting, F.col("band") == F.col("_band")).select("band", "id").distinct())
+    n_texts = rows.select("id").distinct().count()
+    sketches = members.where("sketch IS NOT NULL").select(F.col("id").alias("_i"), "n_shingles", "sketch")
+    sketches = sketches.dropDuplicates(["_i"])
 
-    links, roots = None, None
-    turn = 0
+    roots, turn = None, 0
     while n_texts:
         now = rows.withColumn("root", F.col("id")) if roots is None else (
             rows.join(roots.withColumnRenamed("id", "_i"), F.col("id") == F.col("_i"), "left")
-            .select("band", "id", "sketch", F.coalesce("root", "id").alias("root")))
+            .select("band", "id", F.coalesce("root", "id").alias("root")))
         groups = now.groupBy("band", "root").agg(F.count("*").alias("n"))
-        split = groups.groupBy(F.col("band").alias("_band")).agg(
+        split = materialize(groups.groupBy(F.col("band").alias("_band")).agg(
             F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("_all"), F.max("n").alias("_most"),
-            F.count("*").alias("_groups")).where("_groups > 1").drop("_groups")
-        split = materialize(split)
+            F.count("*").alias("_groups")).where("_groups > 1").drop("_groups"))
         left = split.agg(F.sum((F.col("_all") - F.col("_most")) * F.col("_all").cast("double"))).first()[0]
         if not left:
             break
-        open_rows = materialize(now.join(split.select("_band", "main"), F.col("band") == F.col("_band")).drop("_band"))
-        last = left <= (FINAL_PAIRS << turn) * n_texts
+        open_rows = now.join(split.select("_band", "main"), F.col("band") == F.col("_band")).drop("_band")
+        open_rows = materialize(open_rows.join(sketches, F.col("id") == F.col("_i")).drop("_i"))
+        last = left <= (FINAL_PAIRS << 4 * turn) * n_texts
+        once = F.lit(True)
         if last:
             hubs = open_rows.where("root <> main")
+            once = (F.col("root") == F.col("main")) | (F.col("id") < F.col("hub"))
         else:
-            draw = F.struct(F.xxhash64("id", F.lit(turn)), "id", "sketch", "root")
-            hubs = open_rows.groupBy("band").agg(F.min(draw).alias("h")).select("band", "h.*")
-        hubs = hubs.select(F.col("band").alias("_b"), F.col("id").alias("hub"), F.col("sketch").alias("_s"),
-                           F.col("root").alias("_r"))
-        pairs = (open_rows.join(hubs, (F.col("band") == F.col("_b")) & (F.col("root") != F.col("_r")) & _alike("sketch", "_s"))
-                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-        found = texts.confirmed(pairs, sets)
-        links = found if roots is None else found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
-        roots = components(links)
+            draw = F.struct(F.xxhash64("id", F.lit(turn)), "id", "n_shingles", "sketch", "root")
+            hubs = materialize(open_rows.groupBy("band").agg(F.min(draw).alias("h")).select("band", "h.*"))
+        hubs = hubs.select(F.col("band").alias("_b"), F.col("id").alias("hub"), F.col("n_shingles").alias("_n"),
+                           F.col("sketch").alias("_s"), F.col("root").alias("_r"))
+        met = (F.col("band") == F.col("_b")) & (F.col("root") != F.col("_r")) & once & _alike(percent)
+        pairs = open_rows.join(hubs, met).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        found = texts.confirmed(pairs.distinct())
+        roots = components(found if roots is None else found.unionByName(
+            roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
         if last:
             break
         rows = (open_rows.join(hubs, (F.col("band") == F.col("_b")) & (F.col("id") == F.col("hub")), "left_anti")
-                .select("band", "id", "sketch"))
+                .select("band", "id"))
         turn += 1
 
     if roots is None:
