@@ -42,6 +42,14 @@ def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.join(listed, F.col(key) == F.col("_listed"), "left_semi")
 
 
+def in_few_parts(df: DataFrame, n_rows: int) -> DataFrame:
+    """The same rows in one partition for every 100,000 of ``n_rows``, or as many as there are.
+
+    Loops over small tables would otherwise write a tiny file per partition and step.
+    """
+    return df.coalesce(1 + n_rows // 100_000)
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply a batch function inside each task; ``make`` prepares it once for the task."""

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikitally.llm.common import among, map_batches
+from wikitally.llm.common import among, in_few_parts, map_batches
 from wikitally.llm.components import components
 from wikitally.sources.storage import materialize
 
@@ -204,9 +204,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     meeting = keyed.groupBy(F.col("band").alias("_band")).agg(F.min("id").alias("_min"), F.max("id").alias("_max"))
     meeting = meeting.where("_min < _max").select("_band")
     rows = materialize(keyed.join(meeting, F.col("band") == F.col("_band")).select("band", "id").distinct())
-    n_texts = rows.select("id").distinct().count()
-    sketches = members.where("sketch IS NOT NULL").select(F.col("id").alias("_i"), "n_shingles", "sketch")
-    sketches = sketches.dropDuplicates(["_i"])
+    n_rows = rows.count()
+    rows = in_few_parts(rows, n_rows)
+    ids = rows.select("id").distinct()
+    n_texts = ids.count()
+    sketches = among(members.where("sketch IS NOT NULL").select("id", "n_shingles", "sketch"), ids, "id")
+    sketches = materialize(in_few_parts(sketches.withColumnRenamed("id", "_i").dropDuplicates(["_i"]), n_texts))
 
     roots, turn = None, 0
     while n_texts:
@@ -214,14 +217,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             rows.join(roots.withColumnRenamed("id", "_i"), F.col("id") == F.col("_i"), "left")
             .select("band", "id", F.coalesce("root", "id").alias("root")))
         groups = now.groupBy("band", "root").agg(F.count("*").alias("n"))
-        split = materialize(groups.groupBy(F.col("band").alias("_band")).agg(
+        split = materialize(in_few_parts(groups.groupBy(F.col("band").alias("_band")).agg(
             F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("_all"), F.max("n").alias("_most"),
-            F.count("*").alias("_groups")).where("_groups > 1").drop("_groups"))
+            F.count("*").alias("_groups")).where("_groups > 1").drop("_groups"), n_rows))
         left = split.agg(F.sum((F.col("_all") - F.col("_most")) * F.col("_all").cast("double"))).first()[0]
         if not left:
             break
         open_rows = now.join(split.select("_band", "main"), F.col("band") == F.col("_band")).drop("_band")
-        open_rows = materialize(open_rows.join(sketches, F.col("id") == F.col("_i")).drop("_i"))
+        open_rows = materialize(in_few_parts(open_rows.join(sketches, F.col("id") == F.col("_i")).drop("_i"), n_rows))
         last = left <= (FINAL_PAIRS << 4 * turn) * n_texts
         once = F.lit(True)
         if last:
