@@ -29,3 +29,10 @@ def test_markdown_rendering(spark):
     assert "*books*" in md and "1. first" in md
     for gone in ("{{", "<ref", "Category:", "<!--"):
         assert gone not in md
+
+
+def test_templates_go_at_any_depth(spark):
+    # Made-up markup for the test.
+    deep = "a " + "{{t|" * 7 + "x" + "}}" * 7 + "b<!-- {{ --> {{u}}c }} d"
+    df = spark.createDataFrame([(deep,), ("a {{open b",), ("",)], "w string")
+    assert [r.t for r in df.select(article_text("w").alias("t")).collect()] == ["a b c }} d", "a {{open b", ""]

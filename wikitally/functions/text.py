@@ -31,14 +31,27 @@ def render_context(title: ColumnOrName, body: ColumnOrName, news: ColumnOrName)
                     F.array_join(_col(news), "\n"))
 
 
-# Innermost templates are removed first; each pass peels one level of nesting.
-_TEMPLATE_PASSES = 4
+def _strip_templates(text: Column) -> Column:
+    """Remove templates however deeply they nest; one that is never closed stays."""
+    pieces = F.split(F.regexp_replace(text, r"(\{\{|\}\})", "\u0001$1"), "\u0001")
+
+    def state(depth: Column, kept: Column, pending: Column) -> Column:
+        return F.struct(depth.alias("depth"), kept.alias("kept"), pending.alias("pending"))
+
+    def step(s: Column, piece: Column) -> Column:
+        opens, closes = piece.startswith("{{"), piece.startswith("}}")
+        held = F.concat(s["pending"], piece)
+        return (F.when(opens, state(s["depth"] + 1, s["kept"], held))
+                .when(s["depth"] == 0, state(s["depth"], F.concat(s["kept"], piece), s["pending"]))
+                .when(closes & (s["depth"] == 1), state(F.lit(0), F.concat(s["kept"], F.substr(piece, F.lit(3))), F.lit("")))
+                .otherwise(state(s["depth"] - closes.cast("int"), s["kept"], held)))
+
+    return F.aggregate(pieces, state(F.lit(0), F.lit(""), F.lit("")), step, lambda s: F.concat(s["kept"], s["pending"]))
 
 
 def _strip_common_markup(text: Column) -> Column:
-    for _ in range(_TEMPLATE_PASSES):
-        text = F.regexp_replace(text, r"\{\{[^{}]*\}\}", "")
     text = F.regexp_replace(text, r"(?s)<!--.*?-->", "")
+    text = _strip_templates(text)
     text = F.regexp_replace(text, r"(?s)<ref[^>/]*/>|<ref[^>]*>.*?</ref>", "")
     text = F.regexp_replace(text, r"\[\[(?:Category|File|Image):[^\]]*\]\]", "")
     return text
