@@ -1,9 +1,13 @@
 """Remove passages that repeat across documents, found by a column-wise multi-string suffix sort.
 
-Two texts that share a string of ``length`` bytes share an anchor in it: the gram whose hash is the
-smallest in the string.  Only the surroundings of anchors that several documents have are
-sorted.  A bucket of such segments is sorted by taking one symbol of every segment per round, from the
-last to the first: each round puts the symbol before every suffix and re-orders the suffixes by it, as when a
+The strings of ``length`` bytes of a text fall into short runs with the same smallest gram.  Equal strings
+have the same smallest gram, so only runs whose gram several documents have are looked at.  First the grams
+alone are exchanged, packed per bucket; then the segments of text that the shared runs cover.  Wherever
+several documents of a batch agree, the first stands for all of them, so that common passages shrink
+before they are exchanged.
+
+A bucket of segments is sorted by taking one symbol of every segment per round, from the last to the
+first: each round puts the symbol before every suffix and re-orders the suffixes by it, as when a
 collection's Burrows-Wheeler transform is built.  Suffixes that stand together and have the first
 ``length`` bytes in common are repeats of each other.
 """
@@ -19,6 +23,8 @@ from wikitally.llm.common import map_batches
 from wikitally.sources.storage import materialize
 
 GRAM = 16
+#: Bytes of text whose grams meet in one bucket on average.
+GRAM_BUCKET = 8_000_000
 #: Segments that a bucket holds on average.
 BUCKET = 20_000
 
@@ -33,8 +39,11 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the grams that are the smallest of some string of ``length`` bytes."""
+def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place and smallest gram (its hash) of every run of strings of ``length`` bytes.
+
+    A run ends where the next begins, and after as many strings as a string has grams at the latest.
+    """
     n = len(data)
     if n < length:
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -42,11 +51,130 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     grams = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     grams ^= grams >> np.uint64(32)
-    width = length - GRAM + 1
-    least = _slide(grams, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
-    return at, grams[at].view(np.int64)
+    least = _slide(grams, length - GRAM + 1, np.minimum)
+    new = np.ones(len(least), bool)
+    new[1:] = (least[1:] != least[:-1]) | (grams[:len(least) - 1] == least[:-1])
+    at = np.flatnonzero(new)
+    return at, least[at].view(np.int64)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers with all their first bytes first, then the second ones: equal bytes stand together and compress."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each group of equal sorted keys begins."""
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return np.flatnonzero(new)
+
+
+def _mixed_groups(keys: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """For sorted keys: whether the members of a row's group differ."""
+    if not len(keys):
+        return np.empty(0, bool)
+    first = _starts(keys)
+    mixed = np.minimum.reduceat(members, first) != np.maximum.reduceat(members, first)
+    return np.repeat(mixed, np.diff(np.append(first, len(keys))))
+
+
+def _places(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Every id once, with its places."""
+    order = np.argsort(ids, kind="stable")
+    first = _starts(ids[order])
+    return ids[order][first], pa.ListArray.from_arrays(
+        pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(at[order], pa.int64()))
+
+
+_GRAMS = "bucket long, id long, places array<bigint>, grams binary, ids binary, at binary"
+
+
+def _packed_grams(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
+    """The grams of a batch, one row per bucket, and the places of those that several of its documents have.
+
+    Of a gram that several documents have only the gram goes to its bucket, with place -1.
+    """
+    found = [runs(d, length) for d in batch.column(1).to_pylist()]
+    ids = np.repeat(batch.column(0).to_numpy(), [len(a) for a, _ in found])
+    at, grams = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.argsort(grams, kind="stable")
+    ids, at, grams = ids[order], at[order], grams[order]
+    known = _mixed_groups(grams, ids)
+    known_ids, known_places = _places(ids[known], at[known])
+    once = ~known
+    once[_starts(grams)] = True
+    ids, at, grams = ids[once], np.where(known, -1, at)[once], grams[once]
+    bucket = (grams.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.lexsort((at, ids, bucket))
+    first = _starts(bucket[order])
+    parts = np.split(order, first[1:]) if len(order) else []
+    n, m = len(known_ids), len(parts)
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([-1 - known_ids % buckets, bucket[order][first].astype(np.int64)]), pa.int64()),
+        pa.concat_arrays([pa.array(known_ids, pa.int64()), pa.nulls(m, pa.int64())]),
+        pa.concat_arrays([known_places, pa.nulls(m, known_places.type)]),
+        pa.array([None] * n + [grams[p].astype("<u4").tobytes() for p in parts], pa.binary()),
+        pa.array([None] * n + [_planes(ids[p]) for p in parts], pa.binary()),
+        pa.array([None] * n + [_planes(at[p]) for p in parts], pa.binary()),
+    ], ["bucket", "id", "places", "grams", "ids", "at"])
+
+
+def _shared_places(table: pa.Table) -> pa.Table:
+    """(id, places) of the runs whose gram came from several batches, or from several documents of one.
+
+    Half of a gram's hash is compared: a chance meeting only adds a run to be looked at.
+    """
+    if table["bucket"][0].as_py() < 0:
+        return table.select(["id", "places"])
+    packed = [np.frombuffer(g, "<u4") for g in table["grams"].to_pylist()]
+    part = np.repeat(np.arange(len(packed)), [len(g) for g in packed])
+    grams = np.concatenate(packed)
+    ids, at = (np.concatenate([_from_planes(x) for x in table[c].to_pylist()]) for c in ("ids", "at"))
+    order = np.argsort(grams, kind="stable")
+    grams, ids, at, part = grams[order], ids[order], at[order], part[order]
+    wanted = (_mixed_groups(grams, part) | _mixed_groups(grams, at < 0)) & (at >= 0)
+    return pa.table(_places(ids[wanted], at[wanted]), names=["id", "places"])
+
+
+def _merged(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of each id, those that touch or overlap joined; no span may hold another of its id."""
+    order = np.lexsort((start, ids))
+    ids, start, end = ids[order], start[order], end[order]
+    first = np.ones(len(ids), bool)
+    first[1:] = (ids[1:] != ids[:-1]) | (start[1:] > end[:-1])
+    last = np.append(first[1:], True)[:len(first)]
+    return ids[first], start[first], end[last]
+
+
+def _segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
+    """The text that the shared runs of a batch cover, by bucket.
+
+    Where a document with a smaller id has the same segment in this batch, only the span is given: all of it is repeated.
+    """
+    least: dict[bytes, int] = {}
+    rows = []
+    for i, data, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        at, grams = runs(data, length)
+        ends = np.append(at[1:], len(data) - length + 1) + length - 1
+        shared = np.isin(at, np.array(places, np.int64))
+        bucket = (grams[shared].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+        for b, start, end in zip(bucket.tolist(), at[shared].tolist(), ends[shared].tolist(), strict=True):
+            segment = data[start:end]
+            least[segment] = min(i, least.get(segment, i))
+            rows.append((b, i, start, end, segment))
+    late = [r for r in rows if least[r[4]] < r[1]]
+    first = [r for r in rows if least[r[4]] == r[1]]
+    ids, start, end = _merged(*np.array([r[1:4] for r in late], np.int64).reshape(-1, 3).T)
+    spans = [(-1 - i % buckets, i, s, e, None) for i, s, e in zip(ids.tolist(), start.tolist(), end.tolist(), strict=True)]
+    columns = list(zip(*first, *spans, strict=True)) if first or spans else [()] * 5
+    types = [pa.int64()] * 4 + [pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                      ["bucket", "id", "start", "end", "segment"])
 
 
 def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +213,10 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple
 
 
 def _repeats(table: pa.Table, length: int) -> pa.Table:
-    """(id, start, end) of runs of strings in a bucket of segments that a document with a smaller id also has.
-
-    A run covers the bytes from start to end.
-    """
-    ids, begins = table["id"].to_numpy(), table["begin"].to_numpy()
+    """(id, start, end) of the spans of a bucket of segments that a document with a smaller id also has."""
+    if table["bucket"][0].as_py() < 0:
+        return table.select(["id", "start", "end"])
+    ids, begins = table["id"].to_numpy(), table["start"].to_numpy()
     known: dict[bytes, int] = {}
     which = np.array([known.setdefault(s, len(known)) for s in table["segment"].to_pylist()])
     owners = np.full(len(known), np.iinfo(np.int64).max)
@@ -101,11 +228,8 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     row = np.repeat(np.arange(len(which)), high - low)
     at = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[row]
     late = ids[row] > least[at]
-    found = np.unique(np.stack([ids[row][late], (begins[row] + start[at])[late]]), axis=1)
-    first = np.ones(found.shape[1], bool)
-    first[1:] = (found[0, 1:] != found[0, :-1]) | (found[1, 1:] != found[1, :-1] + 1)
-    last = np.append(first[1:], True)[:len(first)]
-    return pa.table({"id": found[0, first], "start": found[1, first], "end": found[1, last] + length})
+    begin = (begins[row] + start[at])[late]
+    return pa.table(_merged(ids[row][late], begin, begin + length), names=["id", "start", "end"])
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -117,43 +241,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     """
     rows = docs.select(F.col(key).cast("long").alias("id"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("data"))
-    side = length - GRAM
-
-    def prepare_anchors():
-        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [anchors(d, length) for d in batch.column(1).to_pylist()]
-            row = np.repeat(np.arange(len(found)), [len(a) for a, _ in found])
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(np.concatenate([a for a, _ in found]).astype(np.int32)),
-                 pa.array(np.concatenate([h for _, h in found]))], ["id", "at", "gram"])
-        return work
-
-    marks = map_batches(rows.where("id IS NOT NULL"), prepare_anchors, "id long, at int, gram long")
-    shared = (marks.groupBy(F.col("gram").alias("_g")).agg(F.min("id").alias("a"), F.max("id").alias("b"))
-              .where("a < b").select("_g"))
-    places = materialize(marks.join(shared, F.col("gram") == F.col("_g")).groupBy(F.col("id").alias("_id"))
-                         .agg(F.array_distinct(F.collect_list("at")).alias("places"), F.count("*").alias("n")))
-    buckets = max(1, (places.agg(F.sum("n")).first()[0] or 0) // BUCKET)
-
-    def prepare_segments():
-        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids, begins, grams, segments = [], [], [], []
-            for i, data, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for p in at:
-                    begin = max(0, p - side)
-                    ids.append(i)
-                    begins.append(begin)
-                    grams.append(data[p:p + GRAM])
-                    segments.append(data[begin:p + length])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(begins, pa.int64()), pa.array(grams, pa.binary()),
-                 pa.array(segments, pa.binary())], ["id", "begin", "gram", "segment"])
-        return work
-
-    near = rows.join(places, F.col("id") == F.col("_id")).select("id", "data", "places")
-    segments = (map_batches(near, prepare_segments, "id long, begin long, gram binary, segment binary")
-                .select(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"), "id", "begin", "segment"))
-    starts = (segments.groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long")
+    keyed = rows.where("id IS NOT NULL")
+    total = keyed.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    gram_buckets = 1 + total // GRAM_BUCKET
+    places = materialize(
+        map_batches(keyed, lambda: lambda b: _packed_grams(b, length, gram_buckets), _GRAMS)
+        .groupBy("bucket").applyInArrow(_shared_places, "id long, places array<bigint>")
+        .groupBy(F.col("id").alias("_id")).agg(F.flatten(F.collect_list("places")).alias("places")))
+    buckets = 1 + (places.agg(F.sum(F.size("places"))).first()[0] or 0) // BUCKET
+    near = keyed.join(places, F.col("id") == F.col("_id")).select("id", "data", "places")
+    starts = (map_batches(near, lambda: lambda b: _segments(b, length, buckets),
+                          "bucket long, id long, start long, end long, segment binary")
+              .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long")
               .groupBy(F.col("id").alias("_id"))
               .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
@@ -174,6 +273,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         return work
 
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
-    judged = rows.join(starts, F.col("id") == F.col("_id"), "left").select("id", "data", "starts", "ends")
+    judged = (keyed.join(starts, F.col("id") == F.col("_id"), "left").select("id", "data", "starts", "ends")
+              .unionByName(rows.where("id IS NULL"), allowMissingColumns=True))
     return (map_batches(judged, prepare_removal, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", key))
