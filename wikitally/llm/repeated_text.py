@@ -6,10 +6,11 @@ alone are exchanged, packed per bucket; then the segments of text that the share
 several documents of a batch agree, the first stands for all of them, so that common passages shrink
 before they are exchanged.
 
-A bucket of segments is sorted by taking one symbol of every segment per round, from the last to the
-first: each round puts the symbol before every suffix and re-orders the suffixes by it, as when a
-collection's Burrows-Wheeler transform is built.  Suffixes that stand together and have the first
-``length`` bytes in common are repeats of each other.
+A bucket of segments is sorted by taking one symbol of every segment per round, from the last column to
+the first: each round puts the symbol before every segment's suffix and re-orders the suffixes by it, as
+when a collection's Burrows-Wheeler transform is built.  The segments are aligned at their smallest grams.
+Equal strings therefore begin in the same column, so a round orders one suffix per segment only.  Suffixes
+that stand together and have the first ``length`` bytes in common are repeats of each other.
 """
 
 from __future__ import annotations
@@ -39,23 +40,28 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First place and smallest gram (its hash) of every run of strings of ``length`` bytes.
+def gram_hashes(data: bytes) -> np.ndarray:
+    if len(data) < GRAM:
+        return np.empty(0, np.uint64)
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    grams = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return grams ^ (grams >> np.uint64(32))
+
+
+def runs(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place and smallest gram of every run of strings of ``length`` bytes.
 
     A run ends where the next begins, and after as many strings as a string has grams at the latest.
     """
-    n = len(data)
-    if n < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    eight = np.ndarray((n - 7,), "<u8", data, strides=(1,))
-    grams = (eight[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(32)
-    least = _slide(grams, length - GRAM + 1, np.minimum)
+    width = length - GRAM + 1
+    if len(grams) < width:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    least = _slide(grams, width, np.minimum)
     new = np.ones(len(least), bool)
     new[1:] = (least[1:] != least[:-1]) | (grams[:len(least) - 1] == least[:-1])
     at = np.flatnonzero(new)
-    return at, least[at].view(np.int64)
+    return at, least[at]
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -99,7 +105,7 @@ def _packed_grams(batch: pa.RecordBatch, length: int, buckets: int) -> pa.Record
 
     Of a gram that several documents have only the gram goes to its bucket, with place -1.
     """
-    found = [runs(d, length) for d in batch.column(1).to_pylist()]
+    found = [runs(gram_hashes(d), length) for d in batch.column(1).to_pylist()]
     ids = np.repeat(batch.column(0).to_numpy(), [len(a) for a, _ in found])
     at, grams = (np.concatenate(c) for c in zip(*found, strict=True))
     order = np.argsort(grams, kind="stable")
@@ -109,7 +115,7 @@ def _packed_grams(batch: pa.RecordBatch, length: int, buckets: int) -> pa.Record
     once = ~known
     once[_starts(grams)] = True
     ids, at, grams = ids[once], np.where(known, -1, at)[once], grams[once]
-    bucket = (grams.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+    bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
     order = np.lexsort((at, ids, bucket))
     first = _starts(bucket[order])
     parts = np.split(order, first[1:]) if len(order) else []
@@ -159,77 +165,62 @@ def _segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatc
     least: dict[bytes, int] = {}
     rows = []
     for i, data, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-        at, grams = runs(data, length)
+        grams = gram_hashes(data)
+        at, smallest = runs(grams, length)
         ends = np.append(at[1:], len(data) - length + 1) + length - 1
         shared = np.isin(at, np.array(places, np.int64))
-        bucket = (grams[shared].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
-        for b, start, end in zip(bucket.tolist(), at[shared].tolist(), ends[shared].tolist(), strict=True):
+        at, ends = at[shared], ends[shared]
+        bucket = (smallest[shared] >> np.uint64(20)) % np.uint64(buckets)
+        pivot = grams[at[:, None] + np.arange(length - GRAM + 1)].argmin(axis=1)
+        for b, start, end, p in zip(*(c.tolist() for c in (bucket, at, ends, pivot)), strict=True):
             segment = data[start:end]
             least[segment] = min(i, least.get(segment, i))
-            rows.append((b, i, start, end, segment))
-    late = [r for r in rows if least[r[4]] < r[1]]
-    first = [r for r in rows if least[r[4]] == r[1]]
+            rows.append((b, i, start, end, p, segment))
+    late = [r for r in rows if least[r[5]] < r[1]]
+    first = [r for r in rows if least[r[5]] == r[1]]
     ids, start, end = _merged(*np.array([r[1:4] for r in late], np.int64).reshape(-1, 3).T)
-    spans = [(-1 - i % buckets, i, s, e, None) for i, s, e in zip(ids.tolist(), start.tolist(), end.tolist(), strict=True)]
-    columns = list(zip(*first, *spans, strict=True)) if first or spans else [()] * 5
-    types = [pa.int64()] * 4 + [pa.binary()]
+    spans = [(-1 - i % buckets, i, s, e, None, None) for i, s, e in zip(ids.tolist(), start.tolist(), end.tolist(), strict=True)]
+    columns = list(zip(*first, *spans, strict=True)) if first or spans else [()] * 6
+    types = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                      ["bucket", "id", "start", "end", "segment"])
-
-
-def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(string, start) of every suffix of all strings in the order of their bytes, one symbol per round."""
-    sizes = np.array([len(s) for s in strings])
-    ends = np.cumsum(sizes)
-    text = np.frombuffer(b"".join(strings), np.uint8)
-    every = np.arange(len(strings), dtype=np.int32)
-    first, owner, start = ends - sizes, every, sizes.astype(np.int32)
-    for _ in range(int(sizes.max(initial=0))):
-        going = start > 0
-        owner, start = owner[going], start[going] - 1
-        order = np.argsort(text[first[owner] + start], kind="stable")
-        owner = np.concatenate([every, owner[order]])
-        start = np.concatenate([sizes.astype(np.int32), start[order]])
-    return owner[len(strings):], start[len(strings):]
-
-
-def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(string, start, smallest owner) of every string of ``length`` bytes in the strings."""
-    string, start = sorted_suffixes(strings)
-    sizes = np.array([len(s) for s in strings])
-    full = start + length <= sizes[string]
-    string, start = string[full], start[full]
-    if not len(string):
-        return string, start, owners[:0]
-    text = np.frombuffer(b"".join(strings), np.uint8)
-    place = (np.cumsum(sizes) - sizes)[string] + start
-    new = np.zeros(len(place), bool)
-    new[0] = True
-    for k in range(length):
-        column = text[place + k]
-        new[1:] |= column[1:] != column[:-1]
-    least = np.minimum.reduceat(owners[string], np.flatnonzero(new))
-    return string, start, least[np.cumsum(new) - 1]
+                                      ["bucket", "id", "start", "end", "pivot", "segment"])
+
+
+def repeated_strings(segments: list[bytes], pivots: np.ndarray, owners: np.ndarray,
+                     length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(segment, start) of the strings of ``length`` bytes that a segment with a smaller owner also has.
+
+    Equal strings must lie equally far from the pivots of their segments, and begin there or before.
+    """
+    sizes, left = np.array([len(s) for s in segments]), int(pivots.max())
+    n, width = len(segments), left + int((sizes - pivots).max())
+    table = np.zeros((n, width), np.uint8)
+    place = np.arange(n) * width + left - pivots - (np.cumsum(sizes) - sizes)
+    table.ravel()[np.repeat(place, sizes) + np.arange(sizes.sum())] = np.frombuffer(b"".join(segments), np.uint8)
+    columns, order = table.T.copy(), np.arange(n)
+    found = [(order[:0], order[:0])]
+    for k in reversed(range(width)):
+        order = order[np.argsort(columns[k][order], kind="stable")]
+        start = k - left + pivots
+        whole = order[((start >= 0) & (start + length <= sizes) & (k <= left))[order]]
+        if len(whole) < 2:
+            continue
+        strings = np.ndarray((n,), f"V{length}", table, offset=k, strides=(width,))[whole]
+        first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1]))
+        least = np.repeat(np.minimum.reduceat(owners[whole], first), np.diff(np.append(first, len(whole))))
+        late = whole[owners[whole] > least]
+        found.append((late, start[late]))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
 def _repeats(table: pa.Table, length: int) -> pa.Table:
     """(id, start, end) of the spans of a bucket of segments that a document with a smaller id also has."""
     if table["bucket"][0].as_py() < 0:
         return table.select(["id", "start", "end"])
-    ids, begins = table["id"].to_numpy(), table["start"].to_numpy()
-    known: dict[bytes, int] = {}
-    which = np.array([known.setdefault(s, len(known)) for s in table["segment"].to_pylist()])
-    owners = np.full(len(known), np.iinfo(np.int64).max)
-    np.minimum.at(owners, which, ids)
-    string, start, least = first_owners(list(known), owners, length)
-    order = np.argsort(string, kind="stable")
-    string, start, least = string[order], start[order], least[order]
-    low, high = np.searchsorted(string, which), np.searchsorted(string, which, side="right")
-    row = np.repeat(np.arange(len(which)), high - low)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[row]
-    late = ids[row] > least[at]
-    begin = (begins[row] + start[at])[late]
-    return pa.table(_merged(ids[row][late], begin, begin + length), names=["id", "start", "end"])
+    ids = table["id"].to_numpy()
+    row, start = repeated_strings(table["segment"].to_pylist(), table["pivot"].to_numpy(), ids, length)
+    start = table["start"].to_numpy()[row] + start
+    return pa.table(_merged(ids[row], start, start + length), names=["id", "start", "end"])
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -251,7 +242,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     buckets = 1 + (places.agg(F.sum(F.size("places"))).first()[0] or 0) // BUCKET
     near = keyed.join(places, F.col("id") == F.col("_id")).select("id", "data", "places")
     starts = (map_batches(near, lambda: lambda b: _segments(b, length, buckets),
-                          "bucket long, id long, start long, end long, segment binary")
+                          "bucket long, id long, start long, end long, pivot int, segment binary")
               .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long")
               .groupBy(F.col("id").alias("_id"))
               .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
