@@ -57,7 +57,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
         words = " ".join(html.unescape("".join(text)).split()) if text else ""
         text.clear()
         if words:
-            found.append((stack[-1][1] if stack else "", words))
+            found.append((next((path for _, path, out in reversed(stack) if not out), ""), words))
+
+    def close(depth: int) -> None:
+        if not stack[depth][2]:
+            flush()
+        del stack[depth:]
 
     while True:
         mark = _MARKUP.search(page, place)
@@ -71,35 +76,35 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if not mark[2]:
             continue
         name = mark[2].lower()
-        if name in INLINE and not mark[3]:
-            if name == "br" and not dropped:
+        # Inline elements are only followed inside dropped ones, to find where those end.
+        if name in INLINE and not dropped and (mark[1] or not mark[3]):
+            if name == "br":
                 text.append(" ")
             continue
         if mark[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
-                flush()
-                del stack[depth:]
+                close(depth)
             continue
         names = [m[2].strip("\"'").lower() for m in _NAMES.finditer(mark[3])] if mark[3] else []
         hidden = any(w in SURROUNDINGS for n in names for w in re.split(r"[\s_-]+", n)) and name not in ("html", "body", "article", "main")
-        if name in INLINE and not hidden:
-            if name == "br" and not dropped:
+        if name in INLINE and not dropped and (name in VOID or not hidden):
+            if name == "br":
                 text.append(" ")
             continue
         if name in VOID:
-            if name == "hr":
+            if name == "hr" and not dropped:
                 flush()
             continue
-        if name not in INLINE:
-            flush()
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in CLOSES.get(name, ()):
-                del stack[i:]
+                close(i)
                 break
             if stack[i][0] in SCOPES:
                 break
         above, out = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+        if name not in INLINE and not out:
+            flush()
         own = name + "".join(f".{n}" for n in names[:1])
         header = name == "header" and any(s[0] in ("article", "main") for s in stack)
         out = out or hidden or (name in DROPPED and not header)
