@@ -2,8 +2,9 @@
 
 Pages of one host are merged into a tree whose nodes are the ways their blocks are presented: the
 path of elements and classes.  A node whose content is the same on page after page says little about
-any of them.  Its importance is the entropy of its contents over the pages, relative to
-the entropy of the pages themselves, and branches of low importance are removed from each page.
+any of them.  Its importance is the entropy of its contents over the pages that have it, relative to
+the entropy of those pages themselves, and branches of low importance are removed from each page.
+Pages with the same blocks are copies and count as one, so that a text is not taken for a repeated notice.
 Elements that by name hold menus, adverts, forms and the like are removed as well.
 """
 
@@ -13,12 +14,13 @@ import html
 import re
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikitally.llm.common import map_batches
 
-#: Nodes on fewer pages of a host are not judged by their contents.
+#: Nodes on fewer differing pages of a host are not judged by their contents.
 MIN_PAGES = 8
 #: Nodes of lower importance are removed.
 MIN_IMPORTANCE = 0.2
@@ -119,27 +121,32 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
 
 def _page_blocks(pages: DataFrame, url: str, markup: str) -> DataFrame:
-    """(host, path, content hash) of every block, and of the page as a whole under the path ``""``."""
+    """(host, path, content hash, page hash) of every node of the pages; once for pages with the same blocks."""
     rows = pages.select(_host(url).alias("host"), F.col(markup).cast("string").alias("html"))
 
     def prepare():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            host, path, text = [], [], []
+            host, path, text, whole = [], [], [], []
             for h, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 by_path: dict[str, list[str]] = {}
                 for p, t in blocks(page or ""):
                     by_path.setdefault(p, []).append(t)
-                by_path[""] = [t for ts in by_path.values() for t in ts]
+                same = _digest(repr(by_path))
                 for p, ts in by_path.items():
                     host.append(h)
                     path.append(p)
-                    text.append("\n".join(ts))
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (host, path, text)],
-                                              ["host", "path", "text"])
+                    text.append(_digest("\n".join(ts)))
+                    whole.append(same)
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array(x, pa.string()) for x in (host, path)), *(pa.array(x, pa.int64()) for x in (text, whole))],
+                ["host", "path", "content", "page"])
         return work
 
-    return (map_batches(rows, prepare, "host string, path string, text string")
-            .select("host", "path", F.xxhash64("text").alias("content")))
+    return map_batches(rows, prepare, "host string, path string, content long, page long").distinct()
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
 def _host(url: str) -> Column:
@@ -152,10 +159,8 @@ def unimportant_nodes(pages: DataFrame, url: str = "url", markup: str = "html")
     nodes = contents.groupBy("host", "path").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     entropy = F.log("pages") - F.col("same") / F.col("pages")
-    nodes = nodes.where(F.col("pages") >= MIN_PAGES).withColumn("entropy", entropy / F.log("pages"))
-    whole = nodes.where("path = ''").select(F.col("host").alias("_host"), F.col("entropy").alias("_whole"))
-    return (nodes.where("path <> ''").join(whole, F.col("host") == F.col("_host"))
-            .where(F.col("entropy") < MIN_IMPORTANCE * F.col("_whole"))
+    # The pages all differ, so their own entropy is the logarithm of their number.
+    return (nodes.where((F.col("pages") >= MIN_PAGES) & (entropy < MIN_IMPORTANCE * F.log("pages")))
             .groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("paths")))
 
 
