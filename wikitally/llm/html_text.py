@@ -38,6 +38,15 @@ SURROUNDINGS = frozenset("ad ads advert adverts advertisement sponsor sponsored
                          "notice notices popup modal newsletter subscribe menu nav navbar navigation breadcrumb "
                          "breadcrumbs sidebar header footer comment comments disqus related share sharing social "
                          "widget pagination pager login".split())
+#: Whole names in a class, id or role that mark the same inside an article, where single words may be its own.
+INSERTED = frozenset("ad ads advert adverts advertisement advertisements ad-banner ad-box ad-container ad-slot ad-unit "
+                     "ad-wrapper adsbygoogle sponsor sponsored sponsored-content promo promo-box banner cookie-banner "
+                     "cookie-consent cookie-notice popup modal newsletter newsletter-signup newsletter-form subscribe "
+                     "subscribe-box menu nav navbar navigation post-navigation breadcrumb breadcrumbs sidebar comment "
+                     "comments comments-area comment-list comment-form disqus disqus_thread related related-posts "
+                     "related-articles related-links share share-bar share-buttons share-links sharing sharedaddy social "
+                     "social-share social-links social-buttons widget pagination pager login login-form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What opening one of these elements closes.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -48,6 +57,23 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
+def _surrounds(name: str, attributes: list[tuple[str, str]], inside: bool) -> bool:
+    """Whether the class, id or role of an element says that it is no part of the article.
+
+    Headings and sections often have an id made from their title, which says nothing of the kind.
+    """
+    if name in ("html", "body", "article", "main") or (inside and name == "header"):
+        return False
+    titled = name in HEADINGS or name == "section"
+    for attribute, value in attributes:
+        if attribute == "id" and titled:
+            if not inside and name == "section" and value in INSERTED:
+                return True
+        elif any(w in INSERTED for w in value.split()) if inside else any(w in SURROUNDINGS for w in re.split(r"[\s_-]+", value)):
+            return True
+    return False
+
+
 def blocks(page: str) -> list[tuple[str, str]]:
     """(path, text) of every block of text outside the elements that are dropped by name."""
     found: list[tuple[str, str]] = []
@@ -88,8 +114,9 @@ def blocks(page: str) -> list[tuple[str, str]]:
             if depth is not None:
                 close(depth)
             continue
-        names = [m[2].strip("\"'").lower() for m in _NAMES.finditer(mark[3])] if mark[3] else []
-        hidden = any(w in SURROUNDINGS for n in names for w in re.split(r"[\s_-]+", n)) and name not in ("html", "body", "article", "main")
+        names = [(m[1].lower(), m[2].strip("\"'").lower()) for m in _NAMES.finditer(mark[3])] if mark[3] else []
+        inside = bool(names or name == "header") and any(s[0] in ("article", "main") for s in stack)
+        hidden = bool(names) and _surrounds(name, names, inside)
         if name in INLINE and not dropped and (name in VOID or not hidden):
             if name == "br":
                 text.append(" ")
@@ -107,9 +134,8 @@ def blocks(page: str) -> list[tuple[str, str]]:
         above, out = (stack[-1][1], stack[-1][2]) if stack else ("", False)
         if name not in INLINE and not out:
             flush()
-        own = name + "".join(f".{n}" for n in names[:1])
-        header = name == "header" and any(s[0] in ("article", "main") for s in stack)
-        out = out or hidden or (name in DROPPED and not header)
+        own = name + "".join(f".{n}" for _, n in names[:1])
+        out = out or hidden or (name in DROPPED and not (name == "header" and inside))
         if name in RAW:
             end = re.compile(f"</{name}", re.IGNORECASE).search(page, place)
             if not out:
