@@ -5,6 +5,8 @@ path of elements and classes.  A node whose content is the same on page after pa
 any of them.  Its importance is the entropy of its contents over the pages that have it, relative to
 the entropy of those pages themselves, and branches of low importance are removed from each page.
 Pages with the same blocks are copies and count as one, so that a text is not taken for a repeated notice.
+On few pages a repeated text may also be that of a near copy.  There a node is judged only by pages whose
+longest text in the article differs, and if the host has too few of them, by those of all hosts.
 Elements that by name hold menus, adverts, forms and the like are removed as well.
 """
 
@@ -19,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikitally.llm.common import map_batches
+from wikitally.sources.storage import materialize
 
-#: Nodes on fewer differing pages of a host are not judged by their contents.
+#: Nodes on fewer differing pages of a host are judged with more care.
 MIN_PAGES = 8
 #: Nodes of lower importance are removed.
 MIN_IMPORTANCE = 0.2
@@ -54,6 +57,9 @@ CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "t
 SCOPES = frozenset("ul ol dl table article section div body main blockquote".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+_IN_ARTICLE = re.compile(r"/(?:article|main)[./]")
+#: Headings of an article, such as "References", repeat by nature.
+_ARTICLE_HEADING = r"/(article|main)[./](.*/)?h[1-6](\.[^/]*)?$"
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
@@ -147,28 +153,37 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
 
 def _page_blocks(pages: DataFrame, url: str, markup: str) -> DataFrame:
-    """(host, path, content hash, page hash) of every node of the pages; once for pages with the same blocks."""
+    """(host, path, content hash, page hash, article hash) of every node; once for pages with the same blocks.
+
+    The article hash is that of the longest node in an article, headings aside, or of all nodes if the
+    page marks no article.
+    """
     rows = pages.select(_host(url).alias("host"), F.col(markup).cast("string").alias("html"))
 
     def prepare():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            host, path, text, whole = [], [], [], []
+            host, path, text, whole, article = [], [], [], [], []
             for h, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 by_path: dict[str, list[str]] = {}
                 for p, t in blocks(page or ""):
                     by_path.setdefault(p, []).append(t)
+                contents = {p: "\n".join(ts) for p, ts in by_path.items()}
                 same = _digest(repr(by_path))
-                for p, ts in by_path.items():
+                longest = _digest(max((t for p, t in contents.items()
+                                       if _IN_ARTICLE.search(p) and not re.search(_ARTICLE_HEADING, p)), key=len, default="")
+                                  or max(contents.values(), key=len, default=""))
+                for p, t in contents.items():
                     host.append(h)
                     path.append(p)
-                    text.append(_digest("\n".join(ts)))
+                    text.append(_digest(t))
                     whole.append(same)
+                    article.append(longest)
             return pa.RecordBatch.from_arrays(
-                [*(pa.array(x, pa.string()) for x in (host, path)), *(pa.array(x, pa.int64()) for x in (text, whole))],
-                ["host", "path", "content", "page"])
+                [*(pa.array(x, pa.string()) for x in (host, path)), *(pa.array(x, pa.int64()) for x in (text, whole, article))],
+                ["host", "path", "content", "page", "article"])
         return work
 
-    return map_batches(rows, prepare, "host string, path string, content long, page long").distinct()
+    return map_batches(rows, prepare, "host string, path string, content long, page long, article long").distinct()
 
 
 def _digest(text: str) -> int:
@@ -181,12 +196,28 @@ def _host(url: str) -> Column:
 
 def unimportant_nodes(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
     """(host, paths): the presentation nodes of each host whose contents tell its pages apart too little."""
-    contents = _page_blocks(pages, url, markup).groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    nodes = contents.groupBy("host", "path").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
-    entropy = F.log("pages") - F.col("same") / F.col("pages")
+    contents = materialize(_page_blocks(pages, url, markup).groupBy("host", "path", "content", "article")
+                           .agg(F.count("*").alias("n")))
+    by_content = contents.groupBy("host", "path", "content").agg(
+        F.sum("n").alias("n"), F.min("article").alias("least"), F.max("article").alias("most"))
+    nodes = by_content.groupBy("host", "path").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"), F.count("*").alias("contents"),
+        F.min("least").alias("least"), F.max("most").alias("most"))
     # The pages all differ, so their own entropy is the logarithm of their number.
-    return (nodes.where((F.col("pages") >= MIN_PAGES) & (entropy < MIN_IMPORTANCE * F.log("pages")))
+    entropy = F.log("pages") - F.col("same") / F.col("pages")
+    heading = F.col("path").rlike(_ARTICLE_HEADING)
+    few = (F.col("pages") > 1) & (F.col("least") != F.col("most")) & ~heading
+    low = nodes.where(((F.col("pages") >= MIN_PAGES) | few) & (entropy < MIN_IMPORTANCE * F.log("pages")))
+
+    everywhere = (contents.where(~heading).groupBy("path", "content", "article").agg(F.count("*").alias("_hosts"))
+                  .groupBy(F.col("path").alias("_p"), F.col("content").alias("_c")).agg(F.count("*").alias("_articles"))
+                  .where(F.col("_articles") >= MIN_PAGES))
+    known = (by_content.join(everywhere, (F.col("path") == F.col("_p")) & (F.col("content") == F.col("_c")))
+             .groupBy(F.col("host").alias("_h"), F.col("path").alias("_p")).agg(F.count("*").alias("_known")))
+    small = (nodes.where(F.col("pages") < MIN_PAGES)
+             .join(known, (F.col("host") == F.col("_h")) & (F.col("path") == F.col("_p"))
+                   & (F.col("contents") == F.col("_known"))))
+    return (low.select("host", "path").unionByName(small.select("host", "path"))
             .groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("paths")))
 
 
