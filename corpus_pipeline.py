@@ -26,19 +26,34 @@ def good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without_dropped(docs, exact_dedup.equal_texts(docs))
+    """One row of each group of equal texts."""
+    rows = _numbered(docs)
+    judged = exact_dedup.equal_texts(rows, extra={"_place": F.col("_place")})
+    return _without(rows, judged.where(~F.col("kept"))).select(*docs.columns)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without_dropped(docs, near_dedup.near_duplicates(docs))
+    """One row of each group of near duplicates, the one with the smallest id."""
+    rows = _numbered(docs)
+    ids = rows.select(F.col("_place").alias("_p"), "doc_id")
+    judged = near_dedup.near_duplicates(rows, key="_place")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_place")
+    kept = (judged.join(ids, F.col("_place") == F.col("_p")).groupBy("component")
+            .agg(F.min(order).alias("first")).select("first._place"))
+    return _without(rows, _without(judged, kept)).select(*docs.columns)
 
 
-def _without_dropped(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents of which a row is kept; rows that share an id stay or go together."""
-    dropped = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with their place, which tells rows apart whose ids are equal or null.
+
+    They are read more than once and have to come in the same order each time, as those in files do.
+    """
+    return docs.withColumn("_place", F.monotonically_increasing_id())
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    places = dropped.select(F.col("_place").alias("_dropped"))
+    return rows.join(places, F.col("_place") == F.col("_dropped"), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
