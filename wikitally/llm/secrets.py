@@ -34,6 +34,8 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^A-Za-z0-9+/_-]")
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: An inside tag only follows a begin or inside tag.
 FORBIDDEN = -1e6
+#: Different runs with a secret, and as many without, that a field is fitted to.
+MAX_SHAPES = 2_000
 
 FEATURES = ("bias", "mark", "letters", "digits", "hex", "capitals", "mixed", "short", "medium", "long",
             "changes", "after_sign", "after_keyword", "before_mark", "file_digits", "file_signs")
@@ -173,8 +175,13 @@ def labelled_runs(text: str) -> list[tuple[tuple, tuple]]:
     return found
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", max_docs: int = 20_000) -> Field:
-    """Fit a field on about ``max_docs`` texts, or all if there are fewer; the hash of the key picks them."""
+def examples(docs: DataFrame, key: str = "doc_id", text: str = "text", max_docs: int = 20_000,
+             max_shapes: int = MAX_SHAPES) -> Counter:
+    """Weighted labelled runs of about ``max_docs`` texts, or all if there are fewer; the hash of the key picks them.
+
+    Of runs with a secret, and of those without, up to ``max_shapes`` different ones stay each.  Beyond that
+    a priority sample is drawn: frequent runs are likelier to stay, and the weights make up for those that go.
+    """
     share = min(1.0, max_docs / max(1, docs.count()))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
     sample = docs.where(draw < int(share * 1_000_000)).select(F.col(text).cast("string").alias("text"))
@@ -183,14 +190,25 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", max_docs: in
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts = Counter(x for t in batch.column(0).to_pylist() for x in labelled_runs(t or "") if len(x[1]) <= 50)
             return pa.RecordBatch.from_arrays(
-                [pa.array([repr(x) for x in counts], pa.string()), pa.array(list(counts.values()), pa.int64())],
-                ["run", "n"])
+                [pa.array([repr(x) for x in counts], pa.string()), pa.array([BEGIN in x[1] for x in counts], pa.bool_()),
+                 pa.array(list(counts.values()), pa.int64())], ["run", "secret", "n"])
         return work
 
     # Runs of the same shape are counted together, so that little reaches the fit.
-    found = map_batches(sample, prepare, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    rows = found.orderBy(F.desc("n"), "run").limit(2_000).collect()
-    return fit(Counter({_parsed(r.run): r.n for r in rows}))
+    found = map_batches(sample, prepare, "run string, secret boolean, n long").groupBy("run", "secret").agg(F.sum("n").alias("n"))
+    chance = (F.pmod(F.xxhash64("run", F.lit("shape")), F.lit(1 << 40)) + 1) / F.lit(float(1 << 40))
+    found, kept = found.withColumn("priority", F.col("n") / chance).persist(), Counter()
+    for secret in (True, False):
+        rows = found.where(F.col("secret") == secret).orderBy(F.desc("priority"), "run").limit(max_shapes + 1).collect()
+        least = rows[max_shapes].priority if len(rows) > max_shapes else 0
+        kept.update({_parsed(r.run): max(r.n, least) for r in rows[:max_shapes]})
+    found.unpersist()
+    return kept
+
+
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", max_docs: int = 20_000) -> Field:
+    """Fit a field on the examples of about ``max_docs`` texts."""
+    return fit(examples(docs, key, text, max_docs))
 
 
 def _parsed(run: str) -> tuple:
