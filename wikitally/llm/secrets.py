@@ -1,8 +1,9 @@
 """Find secrets in texts: fixed patterns, and a linear-chain conditional random field.
 
 The field tags the tokens of each run of non-space characters as secret begin, inside or outside, from
-their shape, the words before them and what the whole text looks like.  White space ends a secret,
-and a run without a digit holds none, so decoding run by run gives the best tags of the whole text.
+their shape, the words before them and what the whole text looks like.  White space ends a secret, so
+decoding run by run gives the best tags of the whole text.  Plain words are not decoded: a run needs a digit,
+mixed capitals, or a keyword or sign before or in it.
 The field learns from the secrets that the patterns find in a sample of the texts.
 """
 
@@ -30,6 +31,12 @@ KINDS = ("assign", "access", "hex", "tagged")
 KEYWORDS = re.compile(r"passw|passwd|pwd|secret|token|key|auth|credential|bearer", re.IGNORECASE)
 _DIGIT = re.compile(r"[0-9]")
 _RUN = re.compile(r"\S+")
+_MIXED = re.compile(r"[a-z][A-Z]")
+#: Capitals within a word, or a value after a sign.
+_TELLING = re.compile(r"[a-z][A-Z]|[=:][\"']?[A-Za-z0-9+/_-]")
+_SIGNS = ("=", ":", '"', "'")
+#: Shortest run that is decoded after a keyword or sign, as short as the values that the patterns take.
+SHORTEST = 6
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^A-Za-z0-9+/_-]")
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: An inside tag only follows a begin or inside tag.
@@ -38,7 +45,7 @@ FORBIDDEN = -1e6
 MAX_SHAPES = 2_000
 
 FEATURES = ("bias", "mark", "letters", "digits", "hex", "capitals", "mixed", "short", "medium", "long",
-            "changes", "after_sign", "after_keyword", "before_mark", "file_digits", "file_signs")
+            "changes", "after_sign", "after_keyword", "before_mark", "file_digits", "file_signs", "mixed_letters")
 _INDEX = {name: i for i, name in enumerate(FEATURES)}
 
 
@@ -60,7 +67,7 @@ def _shape(token: str) -> list[str]:
     digit = bool(_DIGIT.search(token))
     size = "short" if len(token) < 12 else "medium" if len(token) < 17 else "long"
     if not digit:
-        return ["letters", size]
+        return ["letters", size, *["mixed_letters"] * bool(_MIXED.search(token))]
     kind = ("digits" if token.isdigit() else "hex" if re.fullmatch("[0-9a-f]+", token)
             else "capitals" if re.fullmatch("[0-9A-Z]+", token) else "mixed")
     changes = len(re.findall("[0-9]+", token)) > 2
@@ -69,20 +76,21 @@ def _shape(token: str) -> list[str]:
 
 def runs(text: str) -> list[tuple[list[tuple[int, int]], list[tuple[int, ...]]]]:
     """Token places and features of every run that may hold a secret."""
-    if not _DIGIT.search(text):
-        return []
     file = [name for name, on in (("file_digits", len(_DIGIT.findall(text)) * 10 > len(text)),
                                   ("file_signs", text.count("=") * 200 > len(text))) if on]
-    found, before = [], ["", "", ""]
+    announced = bool(KEYWORDS.search(text))
+    found, last_word, near = [], "", 0  # near: for how many words a keyword still counts
     for run in _RUN.finditer(text):
         word = run[0]
-        if len(word) >= 8 and _DIGIT.search(word):
-            keyword = any(map(KEYWORDS.search, before))
+        keyword = near > 0
+        own = announced and bool(KEYWORDS.search(word))
+        if len(word) >= SHORTEST and (keyword or own or last_word[-1:] in _SIGNS or _TELLING.search(word)
+                                      or (len(word) >= 8 and _DIGIT.search(word))):
             tokens = [(m.start() + run.start(), m.end() + run.start()) for m in _TOKEN.finditer(word)]
-            features, last = [], before[-1]
+            features, last = [], last_word
             for k, (a, b) in enumerate(tokens):
                 names = ["bias", *_shape(text[a:b]), *file]
-                if last[-1:] in ("=", ":", '"', "'"):
+                if last[-1:] in _SIGNS:
                     names.append("after_sign")
                 if keyword:
                     names.append("after_keyword")
@@ -92,7 +100,8 @@ def runs(text: str) -> list[tuple[list[tuple[int, int]], list[tuple[int, ...]]]]
                 last = text[a:b]
                 keyword = keyword or bool(KEYWORDS.search(last))
             found.append((tokens, features))
-        before = [*before[1:], word[-40:]]
+        near = 3 if own and KEYWORDS.search(word[-40:]) else near - 1
+        last_word = word
     return found
 
 
@@ -160,9 +169,11 @@ def labelled_runs(text: str) -> list[tuple[tuple, tuple]]:
     """Runs of a text with the tags that the patterns give them.
 
     Each run comes a second time without the keyword before it, so that the field also learns from shape.
+    A word of mixed capitals after a keyword that no pattern matches may well be a secret, so it is left out.
     """
     secret = [(inner, end) for _, _, end, inner in patterns(text)]
     blind = {_INDEX["after_keyword"], _INDEX["after_sign"]}
+    open_case = {_INDEX["after_keyword"], _INDEX["mixed_letters"]}
     found = []
     for tokens, features in runs(text):
         tags, last = [], OUTSIDE
@@ -170,6 +181,8 @@ def labelled_runs(text: str) -> list[tuple[tuple, tuple]]:
             inside = any(s <= a and b <= e for s, e in secret)
             last = (INSIDE if last else BEGIN) if inside else OUTSIDE
             tags.append(last)
+        if BEGIN not in tags and any(open_case <= set(f) for f in features):
+            continue
         found.append((tuple(features), tuple(tags)))
         found.append((tuple(tuple(i for i in f if i not in blind) for f in features), tuple(tags)))
     return found
