@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from wikitally.functions.keys import request_key, seeded_order
+
 # JSON schema the model's reply must follow.
 VERDICT_SCHEMA = {
     "type": "object",
@@ -83,10 +85,13 @@ def infer(requests: DataFrame, client_factory: Callable[[], object], model: str,
     return requests.mapInPandas(call_all, schema)
 
 
-def request_rows(prompts: DataFrame, model: str, run_name: str) -> DataFrame:
-    """Prompt rows (``page_id, page_title, dimension, messages``) keyed as labelling requests."""
-    from wikitally.functions.keys import request_key
+def request_rows(prompts: DataFrame, model: str, run_name: str, seed: str) -> DataFrame:
+    """Prompt rows (``page_id, page_title, dimension, messages``) keyed as labelling requests.
+
+    ``place`` is a pseudo-random key, reproducible from ``seed``, in whose order the requests are sent;
+    the requests of one page stay together.
+    """
     return prompts.select(
-        request_key(F.lit(model), "dimension", "page_id").alias("request_id"),
+        request_key(F.lit(model), "dimension", "page_id", "messages").alias("request_id"),
         F.lit(run_name).alias("run_name"), F.lit(model).alias("model"),
-        "dimension", "page_id", "page_title", "messages")
+        "dimension", "page_id", "page_title", "messages", seeded_order(seed, "page_id").alias("place"))

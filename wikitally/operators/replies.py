@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wikitally.functions import replies as rf
 from wikitally.functions import verdicts as vf
 from wikitally.functions.text import display_title
-from wikitally.operators.verdicts import latest_updates
+from wikitally.operators.verdicts import LATEST, latest_updates
 
 
 def parsed_replies(replies: DataFrame, index: int = rf.CONFIDENCE_TOKEN) -> DataFrame:
@@ -55,14 +55,21 @@ def shape_verdicts(usable: DataFrame) -> DataFrame:
         "confidence", "dimension")
 
 
-def verdict_updates(replies: DataFrame) -> DataFrame:
-    """One update per title from the usable replies (latest reply wins)."""
-    usable = usable_replies(replies)
-    rows = usable.select(
-        display_title("page_title").alias("title"), "replied_at", "request_id", "content",
+#: Of several pages with one title, the verdict of the smallest page id counts, and its latest reply.
+FIRST_PAGE = ("page_rank", *LATEST)
+
+
+def keyed_updates(replies: DataFrame) -> DataFrame:
+    """Verdict fields of every usable reply, with what updates are ordered by."""
+    return usable_replies(replies).select(
+        display_title("page_title").alias("title"), (-F.col("page_id")).alias("page_rank"), *LATEST,
         F.col("is_toxic").alias("canceled"), "revocable", "confidence", "rationale",
         vf.mask_penance("revocable", "penance").alias("penance"), "dimension")
-    return latest_updates(rows, ["title"])
+
+
+def verdict_updates(replies: DataFrame) -> DataFrame:
+    """One update per title from the usable replies (latest reply wins)."""
+    return latest_updates(keyed_updates(replies).drop("page_rank"), ["title"])
 
 
 def run_results(replies: DataFrame) -> DataFrame:

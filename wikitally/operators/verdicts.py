@@ -155,16 +155,19 @@ def verdict_ids(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("title", vf.verdict_id("title").alias("new_id"))
 
 
-def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
+#: Of several replies about one subject, the latest counts.
+LATEST = ("replied_at", "request_id", "content")
+
+
+def latest_updates(updates: DataFrame, keys: list[str], order: tuple[str, ...] = LATEST) -> DataFrame:
     """One update per key: latest ``replied_at``, then greater ``request_id``, then ``content``.
 
     Chosen with a ``max`` over a struct whose first fields are the ordering, so
     partial aggregation settles duplicates on the map side and a hot key never
-    gathers its rows in one task.
+    gathers its rows in one task.  ``order`` names other columns to choose by.
     """
-    order = ["replied_at", "request_id", "content"]
     payload = [c for c in updates.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order + payload])).alias("best")
+    best = F.max(F.struct(*[F.col(c) for c in (*order, *payload)])).alias("best")
     return updates.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
@@ -190,6 +193,23 @@ def upsert_verdicts(current: DataFrame, updates: DataFrame, keys: list[str] | No
     ).select(*VERDICT_COLUMNS)
 
 
+def merge_updates(current: DataFrame, updates: DataFrame, keys: list[str], order: tuple[str, ...] = LATEST) -> DataFrame:
+    """Merge keyed updates into verdicts that remember the update they come from.
+
+    ``current`` has the verdict columns and those of ``order``, which are null on rows that no update has
+    changed yet.  As in :func:`upsert_verdicts`, except that an update only counts if its order is above the
+    stored one: the result does not depend on the order in which updates arrive.
+    """
+    fields = [c for c in (*VERDICT_COLUMNS, *order) if c not in keys and c != "id"]
+    new = latest_updates(updates, keys, order).select(*keys, F.struct(*order).alias("_order"), F.struct(*fields).alias("_new"))
+    stored = current.withColumn("_stored", F.struct(*order))
+    wins = F.col("_new").isNotNull() & (F.col(f"_stored.{order[0]}").isNull() | (F.col("_order") > F.col("_stored")))
+    return stored.join(new, keys, "full_outer").select(
+        F.when(F.col("_stored").isNull(), vf.verdict_id(*keys)).otherwise(F.col("id")).alias("id"), *keys,
+        *[F.when(wins, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in fields],
+    ).select(*VERDICT_COLUMNS, *order)
+
+
 def unlabelled_targets(targets: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Targets whose display title has no stored verdict in any dimension."""
     labelled = verdicts.select(F.col("title").alias("_title"))

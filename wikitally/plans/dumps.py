@@ -41,6 +41,12 @@ def rubrics_for(dimensions: DataFrame) -> DataFrame:
         F.lit(RUBRIC_TASK).alias("task"))
 
 
+def stored_rubrics(spark: SparkSession, root: str) -> DataFrame:
+    """The prompts of the rubric table, as they are."""
+    return read_table(spark, root, "rubrics").select(
+        "dimension", F.col("system_prompt").alias("system"), F.col("task_prompt").alias("task"))
+
+
 def reply_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_replies").select("dimension").distinct()
 

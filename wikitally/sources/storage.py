@@ -54,6 +54,12 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
