@@ -7,7 +7,7 @@ one row per map task, not one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikitally.functions import names
@@ -99,6 +99,54 @@ def category_members(links: DataFrame, link_targets: DataFrame, pages: DataFrame
             .join(member_ids, "page_id", "left_semi"))
 
 
+#: Parts into which the links of every category are split when they meet the category's title.
+CATEGORY_PARTS = 16
+
+
+def category_memberships(links: DataFrame, link_targets: DataFrame, pages: DataFrame, namespace: int = 0,
+                         link_type: str = "page", parts: int = CATEGORY_PARTS) -> DataFrame:
+    """(category, page_id) for the direct members of every category, each page once.
+
+    A few categories hold most of the links.  The titles are therefore repeated ``parts`` times and the links
+    of a category dealt to that many tasks; adaptive execution broadcasts the titles where they are small.
+    """
+    titles = link_targets.select(F.col("lt_id"), decode_title(F.col("lt_title").cast("binary")).alias("category"),
+                                 F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    articles = pages.where(F.col("page_namespace") == namespace).select("page_id")
+    linked = (links.where(F.col("cl_type") == link_type).select(F.col("cl_from").alias("page_id"), "cl_target_id")
+              .join(articles, "page_id", "left_semi")
+              .withColumn("_own", F.pmod(F.xxhash64("page_id"), F.lit(parts)).cast("int")))
+    return (linked.join(titles, (F.col("cl_target_id") == F.col("lt_id")) & (F.col("_own") == F.col("_part")))
+            .select("category", "page_id").distinct())
+
+
+def category_views(memberships: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Per category: members, their views and the most viewed member (ties to the smaller id).
+
+    Sums, counts and the top member all merge, so a large category costs one row per task.
+    """
+    viewed = memberships.join(rollup, "page_id", "left")
+    top = F.max(F.when(F.col("view_count").isNotNull(), F.struct("view_count", (-F.col("page_id")).alias("minus"))))
+    return (viewed.groupBy("category")
+            .agg(F.count("*").alias("members"), F.coalesce(F.sum("view_count"), F.lit(0)).cast("bigint").alias("view_count"),
+                 top.alias("_top"))
+            .select("category", "members", "view_count", (-F.col("_top.minus")).alias("top_page_id")))
+
+
+def ranking_changes(monthly: DataFrame, members: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The ``top_n`` most viewed members of each month with their rank there and in the month before.
+
+    Ranks beyond ``top_n`` are dropped in every task before the months are put together.
+    """
+    order = Window.partitionBy("ds").orderBy(F.desc("view_count"), "page_id")
+    ranked = (monthly.where("ds IS NOT NULL").join(members.select("page_id"), "page_id", "left_semi")
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+              .select("ds", "page_id", "view_count", F.col("rank").cast("bigint").alias("rank")))
+    earlier = Window.partitionBy("page_id").orderBy("ds")
+    previous = F.when(F.lag("ds").over(earlier) == F.add_months("ds", -1), F.lag("rank").over(earlier))
+    return ranked.withColumn("previous_rank", previous)
+
+
 def attach_popularity(members: DataFrame, rollup: DataFrame) -> DataFrame:
     """Total views of each member; members without views disappear."""
     return members.join(rollup, "page_id", "inner")

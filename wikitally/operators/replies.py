@@ -82,16 +82,63 @@ def run_results(replies: DataFrame) -> DataFrame:
                          "confidence", "rationale", "penance")
 
 
-def model_statuses(replies: DataFrame, dimension: str) -> DataFrame:
-    """Per (model, page): the status of the latest usable reply under ``dimension``, any run."""
-    usable = (usable_replies(replies).filter(F.col("dimension") == dimension)
-              .select("model", "page_id", "replied_at", "request_id", "content",
-                      "is_toxic", "revocable", "penance"))
-    latest = latest_updates(usable, ["model", "page_id"])
+def latest_statuses(replies: DataFrame) -> DataFrame:
+    """Per (model, dimension, page): status and confidence of the latest usable reply, any run."""
+    keys = ["model", "dimension", "page_id"]
+    latest = latest_updates(usable_replies(replies).select(*keys, *LATEST, "is_toxic", "revocable", "penance", "confidence"), keys)
     status = (F.when(F.col("is_toxic"), F.lit(vf.CANCELED))
               .when(F.col("revocable") & F.col("penance").isNotNull(), F.lit(vf.UNDETERMINED))
               .otherwise(F.lit(vf.SAFE)))
-    return latest.select("model", "page_id", status.alias("status"))
+    return latest.select(*keys, status.alias("status"), "confidence")
+
+
+def model_statuses(replies: DataFrame, dimension: str) -> DataFrame:
+    """Per (model, page): the status of the latest usable reply under ``dimension``, any run."""
+    return latest_statuses(replies.where(F.col("dimension") == dimension)).select("model", "page_id", "status", "confidence")
+
+
+def model_agreement(replies: DataFrame) -> DataFrame:
+    """How far each two models agree under each rubric: share of equal statuses, and kappa.
+
+    The models' verdicts on one subject are put side by side once; they are as many as there are models.
+    Kappa is the agreement beyond what the models' own shares of each status would give by chance.
+    """
+    beside = latest_statuses(replies).groupBy("dimension", "page_id").agg(
+        F.sort_array(F.collect_list(F.struct("model", "status"))).alias("all"))
+    pairs = F.flatten(F.transform("all", lambda a: F.transform(
+        F.filter("all", lambda b: b["model"] > a["model"]), lambda b: F.struct(
+            a["model"].alias("model_a"), b["model"].alias("model_b"), a["status"].alias("a"), b["status"].alias("b")))))
+    met = beside.select("dimension", F.explode(pairs).alias("p")).select("dimension", "p.*")
+
+    def by_chance(status: str):
+        return F.count_if(F.col("a") == status) * F.count_if(F.col("b") == status)
+
+    chance = sum(map(by_chance, (vf.CANCELED, vf.UNDETERMINED, vf.SAFE)))
+    counted = met.groupBy("dimension", "model_a", "model_b").agg(
+        F.count("*").alias("shared"), F.count_if(F.col("a") == F.col("b")).alias("agreed"), chance.alias("_c"))
+    n = F.col("shared")
+    return counted.select(
+        "dimension", "model_a", "model_b", "shared", "agreed", (F.col("agreed") / n).alias("agreement"),
+        F.try_divide(n * F.col("agreed") - F.col("_c"), n * n - F.col("_c")).alias("kappa"))
+
+
+def confidence_calibration(gold: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per model and tenth of confidence: how many verdicts were compared with hand labels and how many match."""
+    band = F.least(F.floor(F.col("confidence") * 10), F.lit(9)).cast("int").alias("band")
+    return (gold.select("page_id", "label").join(statuses, "page_id").groupBy("model", band)
+            .agg(F.count("*").alias("compared"), F.count_if(F.col("status") == F.col("label")).alias("matched"),
+                 F.avg("confidence").alias("mean_confidence"))
+            .select("model", "band", "compared", "matched", (F.col("matched") / F.col("compared")).alias("accuracy"),
+                    "mean_confidence"))
+
+
+def outdated_verdicts(replies: DataFrame, dump_pages: DataFrame) -> DataFrame:
+    """Verdicts of a model and rubric that are older than the last revision of the article they judge."""
+    judged = usable_replies(replies).groupBy("model", "dimension", "page_id").agg(F.max("replied_at").alias("judged_at"))
+    revised = dump_pages.select(F.col("id").alias("page_id"),
+                                F.try_element_at("revision.timestamp", F.lit(-1)).alias("revised_at"))
+    return (judged.join(revised, "page_id").where("revised_at > judged_at")
+            .select("model", "dimension", "page_id", "judged_at", "revised_at"))
 
 
 def _compared(gold: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wikitally import schemas
 from wikitally.functions import names
 from wikitally.operators import popularity as pop
+from wikitally.operators.redirects import credit_redirects
 from wikitally.sources import sinks, storage
 from wikitally.sources.tables import read_table
 
@@ -113,6 +114,24 @@ def target_monthly_views(spark: SparkSession, root: str,
     return pop.target_monthly_views(monthly, targets)
 
 
+def redirect_pageviews(spark: SparkSession, root: str) -> DataFrame:
+    """Views per page, those of redirect pages counted for the article they lead to."""
+    return credit_redirects(_rollup(spark, root), read_table(spark, root, "dump_pages"))
+
+
+def category_views(spark: SparkSession, root: str) -> DataFrame:
+    """Members, views and most viewed member of every category, to choose which to rank next."""
+    memberships = pop.category_memberships(read_table(spark, root, "category_link"), read_table(spark, root, "link_target"),
+                                           read_table(spark, root, "wiki_page"))
+    return pop.category_views(memberships, _rollup(spark, root))
+
+
+def ranking_changes(spark: SparkSession, root: str, category: str = pop.DEFAULT_CATEGORY,
+                    top_n: int = pop.DEFAULT_TOP_N) -> DataFrame:
+    """The most viewed members of ``category`` in each month, with their rank in the month before."""
+    return pop.ranking_changes(monthly_pageviews(spark, root), _members(spark, root, category), top_n)
+
+
 def pageview_rollup_refresh(spark: SparkSession, root: str, monthly_path: str | None = None,
                             out: str | None = None) -> DataFrame:
     """Rebuild the rollup table in full from the monthly table.
@@ -202,3 +221,37 @@ TARGET_MONTHLY_VIEWS_SQL = f"""
 SELECT m.ds, m.page_id, m.view_count
 FROM ({MONTHLY_PAGEVIEWS_SQL}) m WHERE m.page_id IN (SELECT page_id FROM ({TOP_TARGETS_SQL}) t)
 """
+
+REDIRECT_PAGEVIEWS_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT d.id, t.next FROM dump_pages d
+  JOIN (SELECT title, min(id) AS next FROM dump_pages GROUP BY title) t ON t.title = d.redirect_title),
+reached AS (
+  SELECT id, next FROM links
+  UNION
+  SELECT r.id, l.next FROM reached r JOIN links l ON l.id = r.next),
+finals AS (SELECT id, next AS final FROM reached WHERE next NOT IN (SELECT id FROM links))
+SELECT coalesce(f.final, r.page_id) AS page_id, CAST(sum(r.view_count) AS BIGINT) AS view_count,
+       count(f.final) AS redirects
+FROM ({PAGEVIEW_ROLLUP_SQL}) r LEFT JOIN finals f ON f.id = r.page_id GROUP BY 1
+"""
+
+# Titles that are not valid UTF-8 cannot be decoded here; the tables hold only a few.
+CATEGORY_VIEWS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT decode(lt_title) AS category, p.page_id
+  FROM category_link c JOIN link_target t ON t.lt_id = c.cl_target_id JOIN wiki_page p ON p.page_id = c.cl_from
+  WHERE c.cl_type = 'page' AND p.page_namespace = 0)
+SELECT m.category, count(*) AS members, CAST(coalesce(sum(r.view_count), 0) AS BIGINT) AS view_count,
+       first(m.page_id ORDER BY r.view_count DESC, m.page_id) FILTER (WHERE r.view_count IS NOT NULL) AS top_page_id
+FROM m LEFT JOIN ({PAGEVIEW_ROLLUP_SQL}) r USING (page_id) GROUP BY m.category
+"""
+
+RANKING_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT v.ds, v.page_id, v.view_count, row_number() OVER (PARTITION BY v.ds ORDER BY v.view_count DESC, v.page_id) AS rank
+  FROM ({MONTHLY_PAGEVIEWS_SQL}) v WHERE v.ds IS NOT NULL AND v.page_id IN (SELECT page_id FROM ({CATEGORY_MEMBERS_SQL}) m)
+  QUALIFY rank <= 10000)
+SELECT r.ds, r.page_id, r.view_count, r.rank, b.rank AS previous_rank
+FROM r LEFT JOIN r b ON b.page_id = r.page_id AND b.ds = r.ds - INTERVAL 1 MONTH
+"""
