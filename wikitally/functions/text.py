@@ -29,71 +29,3 @@ def render_context(title: ColumnOrName, body: ColumnOrName, news: ColumnOrName)
     """The text a model reads: title, body and the recent news titles, one per line."""
     return F.concat(_col(title), F.lit("\n\n"), _col(body), F.lit("\n\n# Recent News:\n"),
                     F.array_join(_col(news), "\n"))
-
-
-def _strip_templates(text: Column) -> Column:
-    """Remove templates however deeply they nest; one that is never closed stays."""
-    pieces = F.split(F.regexp_replace(text, r"(\{\{|\}\})", "\u0001$1"), "\u0001")
-
-    def state(depth: Column, kept: Column, pending: Column) -> Column:
-        return F.struct(depth.alias("depth"), kept.alias("kept"), pending.alias("pending"))
-
-    def step(s: Column, piece: Column) -> Column:
-        opens, closes = piece.startswith("{{"), piece.startswith("}}")
-        held = F.concat(s["pending"], piece)
-        return (F.when(opens, state(s["depth"] + 1, s["kept"], held))
-                .when(s["depth"] == 0, state(s["depth"], F.concat(s["kept"], piece), s["pending"]))
-                .when(closes & (s["depth"] == 1), state(F.lit(0), F.concat(s["kept"], F.substr(piece, F.lit(3))), F.lit("")))
-                .otherwise(state(s["depth"] - closes.cast("int"), s["kept"], held)))
-
-    return F.aggregate(pieces, state(F.lit(0), F.lit(""), F.lit("")), step, lambda s: F.concat(s["kept"], s["pending"]))
-
-
-def _strip_common_markup(text: Column) -> Column:
-    text = F.regexp_replace(text, r"(?s)<!--.*?-->", "")
-    text = _strip_templates(text)
-    text = F.regexp_replace(text, r"(?s)<ref[^>/]*/>|<ref[^>]*>.*?</ref>", "")
-    text = F.regexp_replace(text, r"\[\[(?:Category|File|Image):[^\]]*\]\]", "")
-    return text
-
-
-def article_text(wiki_text: ColumnOrName) -> Column:
-    """Plain-text lead summary: the text before the first heading, with markup removed.
-
-    Templates, comments, references, category and file links go; internal links keep
-    their label, external links their text; emphasis quotes and HTML tags are dropped
-    and runs of white space collapse to one space.  Approximate by design: it is not a
-    full wikitext renderer.
-    """
-    text = _strip_common_markup(_col(wiki_text))
-    text = F.regexp_extract(text, r"(?s)^(.*?)(?:\n=+[^=\n][^\n]*=+\s*(?:\n|$)|$)", 1)
-    text = F.regexp_replace(text, r"\[\[[^\]|]*\|([^\]]*)\]\]", "$1")
-    text = F.regexp_replace(text, r"\[\[([^\]]*)\]\]", "$1")
-    text = F.regexp_replace(text, r"\[https?://[^\s\]]+\s+([^\]]*)\]", "$1")
-    text = F.regexp_replace(text, r"\[https?://[^\s\]]+\]", "")
-    text = F.regexp_replace(text, r"'{2,}", "")
-    text = F.regexp_replace(text, r"<[^>]+>", "")
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
-
-
-def article_markdown(wiki_text: ColumnOrName) -> Column:
-    """Markdown rendering of wiki text: headings, emphasis, links and lists.
-
-    ``== H ==`` becomes ``## H`` (one ``#`` per ``=``), ``'''b'''`` bold and ``''i''``
-    italic, ``[[T|label]]`` a link to the title, ``[url text]`` a link, ``#`` items a
-    numbered list.  Templates, references, comments, categories and tags are removed.
-    """
-    text = _strip_common_markup(_col(wiki_text))
-    text = F.regexp_replace(text, r"(?m)^#+[ \t]*", "1. ")
-    for level in range(6, 1, -1):
-        marks = "=" * level
-        text = F.regexp_replace(text, rf"(?m)^{marks}\s*([^=\n]+?)\s*{marks}\s*$",
-                                "#" * level + " $1")
-    text = F.regexp_replace(text, r"'''(.+?)'''", "**$1**")
-    text = F.regexp_replace(text, r"''(.+?)''", "*$1*")
-    text = F.regexp_replace(text, r"\[\[([^\]|]*)\|([^\]]*)\]\]", "[$2]($1)")
-    text = F.regexp_replace(text, r"\[\[([^\]]*)\]\]", "[$1]($1)")
-    text = F.regexp_replace(text, r"\[(https?://[^\s\]]+)\s+([^\]]*)\]", "[$2]($1)")
-    text = F.regexp_replace(text, r"<[^>]+>", "")
-    text = F.regexp_replace(text, r"\n{3,}", "\n\n")
-    return F.regexp_replace(text, r"^\s+|\s+$", "")

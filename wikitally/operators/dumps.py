@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikitally.functions import names
-from wikitally.functions.text import article_markdown, article_text, body_length
+from wikitally.functions.text import body_length
+from wikitally.functions.wikitext import article_markdown, article_text
 
 
 def last_revision_text(revision: str = "revision") -> F.Column:
     """Text of the last revision in document order (not the highest id or latest time)."""
-    last = F.try_element_at(F.col(revision), F.lit(-1))
-    return last.getField("text").getField("_VALUE")
+    return F.try_element_at(F.col(f"{revision}.text._VALUE"), F.lit(-1))
 
 
 def latest_revision(pages: DataFrame) -> DataFrame:
-    """``page_id, wiki_text`` of every page with at least one revision; a row-local step."""
-    return (pages.filter(F.size("revision") > 0)
+    """``page_id, wiki_text`` of every page with at least one revision; the scan reads no other revision field."""
+    return (pages.filter(F.size("revision.text._VALUE") > 0)
             .select(F.col("id").alias("page_id"), last_revision_text().alias("wiki_text")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wikitally import schemas
 from wikitally.functions import names
 from wikitally.functions.text import decode_title as decode, display_title as display
+from wikitally.functions.wikitext import article_text as lead_summary
 from wikitally.operators import dumps as dmp
 from wikitally.operators import enrich
 from wikitally.plans.ranking import TOP_TARGETS_SQL, ranked_targets
@@ -92,6 +93,11 @@ def render_context(spark: SparkSession, root: str) -> DataFrame:
     return enrich.render_contexts(contexts(spark, root))
 
 
+def summary_contexts(spark: SparkSession, root: str) -> DataFrame:
+    """The rendered contexts with the article's lead summary in place of its whole wiki text."""
+    return enrich.render_contexts(contexts(spark, root).withColumn("wikipedia_body", lead_summary("wikipedia_body")))
+
+
 def build_messages(spark: SparkSession, root: str, system: str = "You judge civility.",
                    task: str = RUBRIC_TASK) -> DataFrame:
     return enrich.apply_rubric(enrich.render_contexts(contexts(spark, root)), system, task)

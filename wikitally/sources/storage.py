@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -93,6 +94,22 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def with_position(rows, *order):
+    """The rows with their place (from 0) in the order of some columns, as ``position``.
+
+    A distributed sort; only the number of rows of each partition reaches the driver.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
+    part = F.shiftright("position", 33)
+    sizes = {r.part: r.n for r in placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    starts, total = [], 0
+    for number in sorted(sizes):
+        starts += [F.lit(number), F.lit(total)]
+        total += sizes[number]
+    within = F.col("position").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("position", within + (F.element_at(F.create_map(*starts), part) if starts else 0))
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the shared root."""
     return f"{shared_root(spark)}/wikitally/{name}-{uuid.uuid4().hex[:12]}"
@@ -107,6 +124,11 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
                   if s.isFile() and s.getPath().getName().endswith(suffix))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, jpath = _fs_and_path(spark, path)
+    return int(fs.getFileStatus(jpath).getLen())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, creating the parent folder of ``dst``."""
     fs, jsrc = _fs_and_path(spark, src)
