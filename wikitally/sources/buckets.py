@@ -49,6 +49,10 @@ class BucketTable:
         schema = StructType.fromJson(manifest["schema"])
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows in the buckets that ``keys`` fall into."""
+        return self.read(self._touched(keys, self._manifest(before)["count"]), before)
+
     def merge(self, updates: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the buckets of ``updates`` by ``merge(their rows, updates)``.
 
@@ -56,10 +60,12 @@ class BucketTable:
         """
         before = self._manifest(batch_id)
         count = before["count"]
-        touched = [row.bucket for row in updates.select(self._bucket(count).alias("bucket")).distinct().collect()]
-        stored = self.read(touched, before=batch_id)
+        stored = self.read(self._touched(updates, count), before=batch_id)
         self._store(merge(stored, updates), batch_id, before["buckets"], count)
 
+    def _touched(self, rows: DataFrame, count: int) -> list[int]:
+        return [row.bucket for row in rows.select(self._bucket(count).alias("bucket")).distinct().collect()]
+
     def _folder(self, bucket: str, batch_id: int) -> str:
         return f"{self.root}/batches/{batch_id}/bucket={bucket}"
 
