@@ -20,48 +20,59 @@ from wikitally.sources.storage import work_area
 
 def good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
-    model = jobs.quality_model(spark, root)
-    scored = quality_classifier.score(docs, model, keep=tuple(docs.columns), score_col="_quality")
-    return scored.where(F.col("_quality") >= jobs.QUALITY_THRESHOLD).select(*docs.columns)
+    model, score = jobs.quality_model(spark, root), _free_name(docs, "quality")
+    scored = quality_classifier.score(docs, model, keep=tuple(docs.columns), score_col=score)
+    return scored.where(F.col(score) >= jobs.QUALITY_THRESHOLD).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of equal texts."""
-    rows = _numbered(docs)
-    judged = exact_dedup.equal_texts(rows, extra={"_place": F.col("_place")})
-    return _without(rows, judged.where(~F.col("kept"))).select(*docs.columns)
+    rows, place = _numbered(spark, docs)
+    judged = exact_dedup.equal_texts(rows, extra={"_place": F.col(place)})
+    return _without(rows, place, judged.where(~F.col("kept")), "_place").select(*docs.columns)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest id."""
-    rows = _numbered(docs)
-    ids = rows.select(F.col("_place").alias("_p"), "doc_id")
-    judged = near_dedup.near_duplicates(rows, key="_place")
+    rows, place = _numbered(spark, docs)
+    ids = rows.select(F.col(place).alias("_p"), "doc_id")
+    judged = near_dedup.near_duplicates(rows, key=place).withColumnRenamed(place, "_place")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_place")
     kept = (judged.join(ids, F.col("_place") == F.col("_p")).groupBy("component")
             .agg(F.min(order).alias("first")).select("first._place"))
-    return _without(rows, _without(judged, kept)).select(*docs.columns)
+    return _without(rows, place, _without(judged, "_place", kept, "_place"), "_place").select(*docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with their place, which tells rows apart whose ids are equal or null.
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
-    They are read more than once and have to come in the same order each time, as those in files do.
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number, which tells rows apart whose ids are equal or null, and its column.
+
+    They are stored with it: where a row stands in a scan depends on how the files are split, which may
+    change between two reads.
     """
-    return docs.withColumn("_place", F.monotonically_increasing_id())
+    place, path = _free_name(docs, "place"), f"{work_area(spark, 'numbered')}/rows.parquet"
+    docs.withColumn(place, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), place
 
 
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    places = dropped.select(F.col("_place").alias("_dropped"))
-    return rows.join(places, F.col("_place") == F.col("_dropped"), "left_anti")
+def _without(rows: DataFrame, place: str, dropped: DataFrame, dropped_place: str) -> DataFrame:
+    places = dropped.select(F.col(dropped_place).alias("_dropped"))
+    return rows.join(places, F.col(place) == F.col("_dropped"), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents, each as often as the mix of sources takes it."""
     sized = mixing.sizes(docs)
     planned = mixing.plan(sized, jobs.turn_weights(sized), share=1.5, max_passes=2)
-    taken = mixing.repetitions(docs, planned)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_mix.times")))).select(*docs.columns)
+    held = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    times = F.array_repeat(F.lit(1), F.col("_mix.times"))
+    return mixing.repetitions(held, planned).select("row", F.explode(times)).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ MONTHLY_PAGEVIEWS = StructType([
     StructField("view_count", LongType()),
 ])
 
+FILE_PAGEVIEWS = StructType([*MONTHLY_PAGEVIEWS.fields, StructField("file_name", StringType())])
+
 PAGEVIEW_ROLLUP = StructType([
     StructField("page_id", LongType()),
     StructField("view_count", LongType()),

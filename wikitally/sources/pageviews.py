@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wikitally.functions.names import month_from_filename
@@ -13,21 +13,21 @@ FIELDS = ("project", "page_title", "page_id", "access_method", "view_count", "vi
 def _parse(raw: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), " ", -1)
     well_formed = F.size(parts) == len(FIELDS)
-    page_id_text = parts[2]
+    page_id_text = F.get(parts, F.lit(2))
     page_id = F.when(page_id_text == "null", F.lit(None).cast("bigint")).otherwise(
         F.when(page_id_text.rlike(r"^-?[0-9]+$"), page_id_text.try_cast("bigint")))
-    count_text = parts[4]
+    count_text = F.get(parts, F.lit(4))
     view_count = F.when(count_text.rlike(r"^-?[0-9]+$"), count_text.try_cast("bigint"))
     malformed = (~well_formed
                  | ((page_id_text != "null") & page_id.isNull())
                  | view_count.isNull())
     return raw.select(
-        F.when(well_formed, parts[0]).alias("project"),
-        F.when(well_formed, parts[1]).alias("page_title"),
+        F.when(well_formed, F.get(parts, F.lit(0))).alias("project"),
+        F.when(well_formed, F.get(parts, F.lit(1))).alias("page_title"),
         F.when(well_formed, page_id).alias("page_id"),
-        F.when(well_formed, parts[3]).alias("access_method"),
+        F.when(well_formed, F.get(parts, F.lit(3))).alias("access_method"),
         F.when(well_formed, view_count).alias("view_count"),
-        F.when(well_formed, parts[5]).alias("view_sequence"),
+        F.when(well_formed, F.get(parts, F.lit(5))).alias("view_sequence"),
         month_from_filename(F.col("_metadata.file_name")).alias("ds"),
         F.col("_metadata.file_name").alias("file_name"),
         malformed.alias("malformed"),
@@ -47,10 +47,16 @@ def read_pageview_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     return _parse(raw)
 
 
-def read_pageviews(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Well-formed lines: the six fields and the month ``ds`` named by each file."""
-    return (read_pageview_lines(spark, path).filter(~F.col("malformed"))
-            .select(*FIELDS, "ds"))
+def read_pageviews(spark: SparkSession, path: str | list[str], counts: Observation | None = None) -> DataFrame:
+    """Well-formed lines: the six fields and the month ``ds`` named by each file.
+
+    ``counts`` receives the number of ``lines`` and of ``malformed`` ones among them, counted while the lines
+    are read for whatever is done with them first.
+    """
+    lines = read_pageview_lines(spark, path)
+    if counts is not None:
+        lines = lines.observe(counts, F.count(F.lit(1)).alias("lines"), F.count_if("malformed").alias("malformed"))
+    return lines.filter(~F.col("malformed")).select(*FIELDS, "ds")
 
 
 def malformed_counts(lines: DataFrame) -> DataFrame:

@@ -50,9 +50,11 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame
     """
     spark = batch.sparkSession
     t = _tables(root)
+    batch = batch.persist()  # read three times below
     lines = batch.filter(~F.col("malformed"))
     per_file = (pop.drop_missing(lines).groupBy("ds", "file_name", "page_id")
                 .agg(F.sum("view_count").cast("bigint").alias("view_count")))
+    sinks.ensure_table(spark, t["file_totals"], schemas.FILE_PAGEVIEWS, partition_by=["ds", "file_name"])
     sinks.replace_partitions(per_file.select("page_id", "view_count", "ds", "file_name"),
                              t["file_totals"], ["ds", "file_name"])
     (batch.groupBy("file_name").agg(F.count_if("malformed").alias("malformed"))
@@ -61,11 +63,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, members: DataFrame
 
     # The batch's few months as values, so that only their partitions are read.
     days = [r.ds for r in batch.select("ds").distinct().collect()]
+    batch.unpersist()
     touched = F.col("ds").isin([d for d in days if d is not None])
     if None in days:
-        touched = F.coalesce(touched, F.lit(True))
+        touched = touched | F.col("ds").isNull()
     months_path = f"{t['months_new']}/batch={batch_id}"
-    (spark.read.parquet(t["file_totals"]).filter(touched)
+    (spark.read.schema(schemas.FILE_PAGEVIEWS).parquet(t["file_totals"]).filter(touched)
      .groupBy("ds", "page_id").agg(F.sum("view_count").cast("bigint").alias("view_count"))
      .write.mode("overwrite").parquet(months_path))
     months = spark.read.parquet(months_path)
