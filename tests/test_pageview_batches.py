@@ -14,7 +14,8 @@ def land(folder, name, *lines):
 
 
 def state(spark, tables):
-    months = sorted(((r.ds, r.page_id, r.view_count) for r in stream.monthly_table(spark, tables).collect()), key=str)
+    months = sorted(((r.ds, r.page_id, r.view_count) for r in stream.monthly_table(spark, tables).collect()),
+                    key=lambda row: (row[0] is None, row))
     return months, sorted((r.page_id, r.view_count) for r in stream.rollup_table(spark, tables).collect())
 
 
