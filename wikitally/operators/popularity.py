@@ -164,16 +164,6 @@ def top_targets(ranked: DataFrame, top_n: int = DEFAULT_TOP_N,
             .select("page_id", "view_count", F.lit(entity_type).cast("int").alias("entity_type")))
 
 
-def rank_targets(lines: DataFrame, links: DataFrame, link_targets: DataFrame, pages: DataFrame,
-                 category: str = DEFAULT_CATEGORY, top_n: int = DEFAULT_TOP_N,
-                 entity_type: int = PERSON_ENTITY, rollup: DataFrame | None = None) -> DataFrame:
-    """Members of ``category`` ranked by total views, the first ``top_n`` kept."""
-    if rollup is None:
-        rollup = line_rollup(lines)
-    members = category_members(links, link_targets, pages, category)
-    return top_targets(attach_popularity(members.select("page_id"), rollup), top_n, entity_type)
-
-
 def target_monthly_views(monthly: DataFrame, targets: DataFrame) -> DataFrame:
     """Monthly series of each target; ``targets`` holds at most ``top_n`` rows."""
     return (monthly.join(F.broadcast(targets.select("page_id")), "page_id", "left_semi")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikitally import schemas
 from wikitally.functions import names
 from wikitally.operators import popularity as pop
 from wikitally.operators.redirects import credit_redirects
@@ -156,10 +155,6 @@ def target_entities_refresh(spark: SparkSession, root: str, rollup_path: str | N
     return spark.read.parquet(out)
 
 
-def ensure_monthly_table(spark: SparkSession, path: str) -> None:
-    sinks.ensure_table(spark, path, schemas.MONTHLY_PAGEVIEWS, partition_by=["ds"])
-
-
 _MONTH_SQL = "CAST(try_strptime(nullif(regexp_extract(source_file, 'pageviews-([0-9]{6})', 1), ''), '%Y%m') AS DATE)"
 
 MONTHLY_PAGEVIEWS_SQL = f"""
