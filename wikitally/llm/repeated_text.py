@@ -1,10 +1,9 @@
 """Remove passages that repeat across documents, found by a column-wise multi-string suffix sort.
 
-The strings of ``length`` bytes of a text fall into short runs with the same smallest gram.  Equal strings
-have the same smallest gram, so only runs whose gram several documents have are looked at.  First the grams
-alone are exchanged, packed per bucket; then the segments of text that the shared runs cover.  Wherever
-several documents of a batch agree, the first stands for all of them, so that common passages shrink
-before they are exchanged.
+The strings of ``length`` bytes of a text fall into short runs with the same smallest gram, and equal strings
+have the same smallest gram.  First the grams alone are exchanged, each with a 64-bit hash of the text that
+its run covers.  Runs that a document with a smaller id has as a whole are repeated and need no more work.
+Of the others, those whose gram several documents have are cut out as segments of text and compared.
 
 A bucket of segments is sorted by taking one symbol of every segment per round, from the last column to
 the first: each round puts the symbol before every segment's suffix and re-orders the suffixes by it, as
@@ -89,62 +88,93 @@ def _mixed_groups(keys: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.repeat(mixed, np.diff(np.append(first, len(keys))))
 
 
-def _places(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """Every id once, with its places."""
-    order = np.argsort(ids, kind="stable")
-    first = _starts(ids[order])
-    return ids[order][first], pa.ListArray.from_arrays(
-        pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(at[order], pa.int64()))
-
+def _digests(grams: np.ndarray, at: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all of data[at:end] for segments shorter than twice ``length``, from grams that cover them."""
+    digests = (ends - at).astype(np.uint64)
+    for step in range(0, length - GRAM // 2, GRAM):
+        for gram in (np.minimum(at + step, ends - GRAM), np.maximum(ends - GRAM - step, at)):
+            digests = (digests ^ (digests >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + grams[gram]
+    return digests
 
-_GRAMS = "bucket long, id long, places array<bigint>, grams binary, ids binary, at binary"
 
+def _ranges(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
+    """Every id once, with its starts and ends."""
+    order = np.argsort(ids, kind="stable")
+    first = _starts(ids[order])
+    offsets = pa.array(np.append(first, len(ids)).astype(np.int32))
+    return [pa.array(ids[order][first], pa.int64()),
+            *(pa.ListArray.from_arrays(offsets, pa.array(x[order], pa.int64())) for x in (start, end))]
 
-def _packed_grams(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
-    """The grams of a batch, one row per bucket, and the places of those that several of its documents have.
 
-    Of a gram that several documents have only the gram goes to its bucket, with place -1.
-    """
-    found = [runs(gram_hashes(d), length) for d in batch.column(1).to_pylist()]
-    ids = np.repeat(batch.column(0).to_numpy(), [len(a) for a, _ in found])
-    at, grams = (np.concatenate(c) for c in zip(*found, strict=True))
-    order = np.argsort(grams, kind="stable")
-    ids, at, grams = ids[order], at[order], grams[order]
-    known = _mixed_groups(grams, ids)
-    known_ids, known_places = _places(ids[known], at[known])
-    once = ~known
-    once[_starts(grams)] = True
-    ids, at, grams = ids[once], np.where(known, -1, at)[once], grams[once]
+def _after_first(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """For rows sorted by ``keys``: whether a row with the same keys has a smaller id."""
+    if not len(ids):
+        return np.empty(0, bool)
+    new = np.ones(len(ids), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    first = np.flatnonzero(new)
+    return ids > np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(ids))))
+
+
+_PACKED = ("bucket long, id long, starts array<bigint>, ends array<bigint>, "
+           "grams binary, digests binary, ids binary, at binary, sizes binary")
+_FOUND = "id long, starts array<bigint>, ends array<bigint>, compare boolean"
+
+
+def _packed_runs(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
+    """The runs of a batch, one row per bucket of grams, and the spans that a smaller id of the batch also has."""
+    ids, at, ends, grams, digests = [], [], [], [], []
+    for i, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        hashes = gram_hashes(data)
+        start, least = runs(hashes, length)
+        end = np.append(start[1:], len(data) - length + 1)[:len(start)] + length - 1
+        ids.append(np.full(len(start), i, np.int64))
+        at.append(start)
+        ends.append(end)
+        grams.append(least)
+        digests.append(_digests(hashes, start, end, length))
+    ids, at, ends, grams, digests = (np.concatenate(c) for c in (ids, at, ends, grams, digests))
+    order = np.lexsort((digests, grams))
+    ids, at, ends, grams, digests = (c[order] for c in (ids, at, ends, grams, digests))
+    late = _after_first(ids, grams, digests)
+    known = _ranges(*_merged(ids[late], at[late], ends[late]))
+    ids, at, ends, grams, digests = (c[~late] for c in (ids, at, ends, grams, digests))
     bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
     order = np.lexsort((at, ids, bucket))
-    first = _starts(bucket[order])
+    first = _starts(bucket[order]) if len(order) else order
     parts = np.split(order, first[1:]) if len(order) else []
-    n, m = len(known_ids), len(parts)
+    n, m = len(known[0]), len(parts)
+    packed = [[pack(values[p]) for p in parts] for values, pack in (
+        (grams, lambda v: v.astype("<u4").tobytes()), (digests, lambda v: v.astype("<u8").tobytes()),
+        (ids, _planes), (at, _planes), (ends - at, lambda v: v.astype("<u2").tobytes()))]
     return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([-1 - known_ids % buckets, bucket[order][first].astype(np.int64)]), pa.int64()),
-        pa.concat_arrays([pa.array(known_ids, pa.int64()), pa.nulls(m, pa.int64())]),
-        pa.concat_arrays([known_places, pa.nulls(m, known_places.type)]),
-        pa.array([None] * n + [grams[p].astype("<u4").tobytes() for p in parts], pa.binary()),
-        pa.array([None] * n + [_planes(ids[p]) for p in parts], pa.binary()),
-        pa.array([None] * n + [_planes(at[p]) for p in parts], pa.binary()),
-    ], ["bucket", "id", "places", "grams", "ids", "at"])
+        pa.array(np.concatenate([-1 - known[0].to_numpy() % buckets, bucket[order][first].astype(np.int64)]), pa.int64()),
+        *(pa.concat_arrays([k, pa.nulls(m, k.type)]) for k in known),
+        *(pa.array([None] * n + column, pa.binary()) for column in packed),
+    ], ["bucket", "id", "starts", "ends", "grams", "digests", "ids", "at", "sizes"])
 
 
-def _shared_places(table: pa.Table) -> pa.Table:
-    """(id, places) of the runs whose gram came from several batches, or from several documents of one.
+def _judged_runs(table: pa.Table) -> pa.Table:
+    """The spans that a smaller id also has as a whole, and the runs to compare because only their gram is shared.
 
-    Half of a gram's hash is compared: a chance meeting only adds a run to be looked at.
+    Of equal runs only those of the smallest id are compared further: they stand for all of them.
     """
     if table["bucket"][0].as_py() < 0:
-        return table.select(["id", "places"])
-    packed = [np.frombuffer(g, "<u4") for g in table["grams"].to_pylist()]
-    part = np.repeat(np.arange(len(packed)), [len(g) for g in packed])
-    grams = np.concatenate(packed)
+        return table.select(["id", "starts", "ends"]).append_column("compare", pa.array([False] * len(table)))
+    grams, digests, sizes = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
+                             for c, kind in (("grams", "<u4"), ("digests", "<u8"), ("sizes", "<u2")))
     ids, at = (np.concatenate([_from_planes(x) for x in table[c].to_pylist()]) for c in ("ids", "at"))
-    order = np.argsort(grams, kind="stable")
-    grams, ids, at, part = grams[order], ids[order], at[order], part[order]
-    wanted = (_mixed_groups(grams, part) | _mixed_groups(grams, at < 0)) & (at >= 0)
-    return pa.table(_places(ids[wanted], at[wanted]), names=["id", "places"])
+    order = np.lexsort((digests, grams))
+    grams, digests, ids, at = grams[order], digests[order], ids[order], at[order]
+    ends = at + sizes[order]
+    late = _after_first(ids, grams, digests)
+    compare = np.zeros(len(ids), bool)
+    compare[~late] = _mixed_groups(grams[~late], ids[~late])
+    found = []
+    for rows, flag in ((_merged(ids[late], at[late], ends[late]), False), ((ids[compare], at[compare], ends[compare]), True)):
+        columns = _ranges(*rows)
+        found.append(pa.table([*columns, pa.array([flag] * len(columns[0]), pa.bool_())], names=["id", "starts", "ends", "compare"]))
+    return pa.concat_tables(found)
 
 
 def _merged(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,32 +188,29 @@ def _merged(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 
 
 def _segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
-    """The text that the shared runs of a batch cover, by bucket.
+    """The text of the runs to compare, by bucket.
 
-    Where a document with a smaller id has the same segment in this batch, only the span is given: all of it is repeated.
+    A string reaches ``beside`` bytes past its smallest gram on one side at least.  So a segment goes to one
+    bucket by the gram and what follows it, and to one by the gram and what precedes it, each time with the
+    strings that reach so far.  A frequent gram is thereby spread over as many buckets as it has neighbours.
     """
-    least: dict[bytes, int] = {}
+    beside = min(GRAM, (length - GRAM + 1) // 2)
+    reach = length - GRAM - beside
     rows = []
-    for i, data, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-        grams = gram_hashes(data)
-        at, smallest = runs(grams, length)
-        ends = np.append(at[1:], len(data) - length + 1) + length - 1
-        shared = np.isin(at, np.array(places, np.int64))
-        at, ends = at[shared], ends[shared]
-        bucket = (smallest[shared] >> np.uint64(20)) % np.uint64(buckets)
-        pivot = grams[at[:, None] + np.arange(length - GRAM + 1)].argmin(axis=1)
-        for b, start, end, p in zip(*(c.tolist() for c in (bucket, at, ends, pivot)), strict=True):
-            segment = data[start:end]
-            least[segment] = min(i, least.get(segment, i))
-            rows.append((b, i, start, end, p, segment))
-    late = [r for r in rows if least[r[5]] < r[1]]
-    first = [r for r in rows if least[r[5]] == r[1]]
-    ids, start, end = _merged(*np.array([r[1:4] for r in late], np.int64).reshape(-1, 3).T)
-    spans = [(-1 - i % buckets, i, s, e, None, None) for i, s, e in zip(ids.tolist(), start.tolist(), end.tolist(), strict=True)]
-    columns = list(zip(*first, *spans, strict=True)) if first or spans else [()] * 6
-    types = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
+    for i, data, starts, ends in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        grams, at, end = gram_hashes(data), np.array(starts, np.int64), np.array(ends, np.int64)
+        pivot = at + grams[at[:, None] + np.arange(length - GRAM + 1)].argmin(axis=1)
+        for side, first, last in ((beside, np.maximum(at, pivot - reach), end),
+                                  (-beside, at, np.minimum(end, pivot + GRAM + reach))):
+            fits = (last - first >= length) & (pivot + side >= at) & (pivot + side + GRAM <= end)
+            p = pivot[fits]
+            key = (grams[p] ^ (grams[p + side] * np.uint64(2 * (side > 0) + 3))) >> np.uint64(20)
+            rows += [(b, i, s, q - s, data[s:e]) for b, s, e, q in
+                     zip((key % np.uint64(buckets)).tolist(), first[fits].tolist(), last[fits].tolist(), p.tolist(), strict=True)]
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                      ["bucket", "id", "start", "end", "pivot", "segment"])
+                                      ["bucket", "id", "start", "pivot", "segment"])
 
 
 def repeated_strings(segments: list[bytes], pivots: np.ndarray, owners: np.ndarray,
@@ -214,13 +241,16 @@ def repeated_strings(segments: list[bytes], pivots: np.ndarray, owners: np.ndarr
 
 
 def _repeats(table: pa.Table, length: int) -> pa.Table:
-    """(id, start, end) of the spans of a bucket of segments that a document with a smaller id also has."""
-    if table["bucket"][0].as_py() < 0:
-        return table.select(["id", "start", "end"])
+    """The spans of a bucket of segments that a document with a smaller id also has."""
     ids = table["id"].to_numpy()
     row, start = repeated_strings(table["segment"].to_pylist(), table["pivot"].to_numpy(), ids, length)
     start = table["start"].to_numpy()[row] + start
-    return pa.table(_merged(ids[row], start, start + length), names=["id", "start", "end"])
+    return pa.table(_ranges(*_merged(ids[row], start, start + length)), names=["id", "starts", "ends"])
+
+
+def _by_id(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(F.col("id").alias("_id")).agg(
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -235,17 +265,16 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     keyed = rows.where("id IS NOT NULL")
     total = keyed.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     gram_buckets = 1 + total // GRAM_BUCKET
-    places = materialize(
-        map_batches(keyed, lambda: lambda b: _packed_grams(b, length, gram_buckets), _GRAMS)
-        .groupBy("bucket").applyInArrow(_shared_places, "id long, places array<bigint>")
-        .groupBy(F.col("id").alias("_id")).agg(F.flatten(F.collect_list("places")).alias("places")))
-    buckets = 1 + (places.agg(F.sum(F.size("places"))).first()[0] or 0) // BUCKET
-    near = keyed.join(places, F.col("id") == F.col("_id")).select("id", "data", "places")
-    starts = (map_batches(near, lambda: lambda b: _segments(b, length, buckets),
-                          "bucket long, id long, start long, end long, pivot int, segment binary")
-              .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long")
-              .groupBy(F.col("id").alias("_id"))
-              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    found = materialize(
+        map_batches(keyed, lambda: lambda b: _packed_runs(b, length, gram_buckets), _PACKED)
+        .groupBy("bucket").applyInArrow(_judged_runs, _FOUND))
+    compared = found.where("compare")
+    buckets = 1 + 2 * (compared.agg(F.sum(F.size("starts"))).first()[0] or 0) // BUCKET
+    near = (keyed.join(_by_id(compared), F.col("id") == F.col("_id")).select("id", "data", "starts", "ends"))
+    repeats = (map_batches(near, lambda: lambda b: _segments(b, length, buckets),
+                           "bucket long, id long, start long, pivot int, segment binary")
+               .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, starts array<bigint>, ends array<bigint>"))
+    spans = _by_id(found.where("NOT compare").drop("compare").unionByName(repeats))
 
     def prepare_removal():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -264,7 +293,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         return work
 
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
-    judged = (keyed.join(starts, F.col("id") == F.col("_id"), "left").select("id", "data", "starts", "ends")
+    judged = (keyed.join(spans, F.col("id") == F.col("_id"), "left").select("id", "data", "starts", "ends")
               .unionByName(rows.where("id IS NULL"), allowMissingColumns=True))
     return (map_batches(judged, prepare_removal, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", key))
