@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikitally.llm.common import map_batches
-from wikitally.sources.storage import materialize
+from wikitally.sources.storage import work_area
 
 GRAM = 16
 #: Bytes of text whose grams meet in one bucket on average.
@@ -97,15 +97,6 @@ def _digests(grams: np.ndarray, at: np.ndarray, ends: np.ndarray, length: int) -
     return digests
 
 
-def _ranges(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
-    """Every id once, with its starts and ends."""
-    order = np.argsort(ids, kind="stable")
-    first = _starts(ids[order])
-    offsets = pa.array(np.append(first, len(ids)).astype(np.int32))
-    return [pa.array(ids[order][first], pa.int64()),
-            *(pa.ListArray.from_arrays(offsets, pa.array(x[order], pa.int64())) for x in (start, end))]
-
-
 def _after_first(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """For rows sorted by ``keys``: whether a row with the same keys has a smaller id."""
     if not len(ids):
@@ -116,9 +107,12 @@ def _after_first(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return ids > np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(ids))))
 
 
-_PACKED = ("bucket long, id long, starts array<bigint>, ends array<bigint>, "
-           "grams binary, digests binary, ids binary, at binary, sizes binary")
-_FOUND = "id long, starts array<bigint>, ends array<bigint>, compare boolean"
+_PACKED = "bucket long, grams binary, digests binary, ids binary, at binary, sizes binary"
+_FOUND = "id long, start long, end long, compare boolean"
+
+
+def _spans(ids: np.ndarray, start: np.ndarray, end: np.ndarray, **more: np.ndarray) -> pa.Table:
+    return pa.table({"id": ids, "start": start, "end": end, **more})
 
 
 def _packed_runs(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
@@ -137,21 +131,33 @@ def _packed_runs(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordB
     order = np.lexsort((digests, grams))
     ids, at, ends, grams, digests = (c[order] for c in (ids, at, ends, grams, digests))
     late = _after_first(ids, grams, digests)
-    known = _ranges(*_merged(ids[late], at[late], ends[late]))
+    known_ids, known_at, known_ends = _merged(ids[late], at[late], ends[late])
+    rows = []
+    if len(known_ids):
+        rows.append((-1 - int(known_ids[0]) % buckets, None, None,
+                     _planes(known_ids), _planes(known_at), _planes(known_ends - known_at)))
     ids, at, ends, grams, digests = (c[~late] for c in (ids, at, ends, grams, digests))
     bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
-    order = np.lexsort((at, ids, bucket))
-    first = _starts(bucket[order]) if len(order) else order
-    parts = np.split(order, first[1:]) if len(order) else []
-    n, m = len(known[0]), len(parts)
-    packed = [[pack(values[p]) for p in parts] for values, pack in (
-        (grams, lambda v: v.astype("<u4").tobytes()), (digests, lambda v: v.astype("<u8").tobytes()),
-        (ids, _planes), (at, _planes), (ends - at, lambda v: v.astype("<u2").tobytes()))]
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([-1 - known[0].to_numpy() % buckets, bucket[order][first].astype(np.int64)]), pa.int64()),
-        *(pa.concat_arrays([k, pa.nulls(m, k.type)]) for k in known),
-        *(pa.array([None] * n + column, pa.binary()) for column in packed),
-    ], ["bucket", "id", "starts", "ends", "grams", "digests", "ids", "at", "sizes"])
+    for p in _parts(bucket, np.lexsort((at, ids, bucket))):
+        rows.append((int(bucket[p[0]]), grams[p].astype("<u4").tobytes(), digests[p].astype("<u8").tobytes(),
+                     _planes(ids[p]), _planes(at[p]), _planes((ends - at)[p])))
+    return _batch(rows, ["bucket", "grams", "digests", "ids", "at", "sizes"])
+
+
+def _parts(keys: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+    """An order of rows, sorted by their keys first, cut where the key changes."""
+    return np.split(order, _starts(keys[order])[1:]) if len(order) else []
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Rows of a number and binary values."""
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    types = [pa.int64()] + [pa.binary()] * (len(names) - 1)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def _unpacked(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [np.concatenate([_from_planes(x) for x in table[c].to_pylist()]) for c in columns]
 
 
 def _judged_runs(table: pa.Table) -> pa.Table:
@@ -159,22 +165,19 @@ def _judged_runs(table: pa.Table) -> pa.Table:
 
     Of equal runs only those of the smallest id are compared further: they stand for all of them.
     """
+    ids, at, sizes = _unpacked(table, "ids", "at", "sizes")
     if table["bucket"][0].as_py() < 0:
-        return table.select(["id", "starts", "ends"]).append_column("compare", pa.array([False] * len(table)))
-    grams, digests, sizes = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
-                             for c, kind in (("grams", "<u4"), ("digests", "<u8"), ("sizes", "<u2")))
-    ids, at = (np.concatenate([_from_planes(x) for x in table[c].to_pylist()]) for c in ("ids", "at"))
+        return _spans(ids, at, at + sizes, compare=np.zeros(len(ids), bool))
+    grams, digests = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()])
+                      for c, kind in (("grams", "<u4"), ("digests", "<u8")))
     order = np.lexsort((digests, grams))
-    grams, digests, ids, at = grams[order], digests[order], ids[order], at[order]
-    ends = at + sizes[order]
+    grams, digests, ids, at, ends = (c[order] for c in (grams, digests, ids, at, at + sizes))
     late = _after_first(ids, grams, digests)
     compare = np.zeros(len(ids), bool)
     compare[~late] = _mixed_groups(grams[~late], ids[~late])
-    found = []
-    for rows, flag in ((_merged(ids[late], at[late], ends[late]), False), ((ids[compare], at[compare], ends[compare]), True)):
-        columns = _ranges(*rows)
-        found.append(pa.table([*columns, pa.array([flag] * len(columns[0]), pa.bool_())], names=["id", "starts", "ends", "compare"]))
-    return pa.concat_tables(found)
+    known = _merged(ids[late], at[late], ends[late])
+    return pa.concat_tables([_spans(*known, compare=np.zeros(len(known[0]), bool)),
+                             _spans(ids[compare], at[compare], ends[compare], compare=np.ones(compare.sum(), bool))])
 
 
 def _merged(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,21 +199,23 @@ def _segments(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatc
     """
     beside = min(GRAM, (length - GRAM + 1) // 2)
     reach = length - GRAM - beside
-    rows = []
+    found, segments = [], []
     for i, data, starts, ends in zip(*(c.to_pylist() for c in batch.columns), strict=True):
         grams, at, end = gram_hashes(data), np.array(starts, np.int64), np.array(ends, np.int64)
+        at, end = at[end <= len(data)], end[end <= len(data)]
         pivot = at + grams[at[:, None] + np.arange(length - GRAM + 1)].argmin(axis=1)
         for side, first, last in ((beside, np.maximum(at, pivot - reach), end),
                                   (-beside, at, np.minimum(end, pivot + GRAM + reach))):
             fits = (last - first >= length) & (pivot + side >= at) & (pivot + side + GRAM <= end)
-            p = pivot[fits]
+            p, first, last = pivot[fits], first[fits], last[fits]
             key = (grams[p] ^ (grams[p + side] * np.uint64(2 * (side > 0) + 3))) >> np.uint64(20)
-            rows += [(b, i, s, q - s, data[s:e]) for b, s, e, q in
-                     zip((key % np.uint64(buckets)).tolist(), first[fits].tolist(), last[fits].tolist(), p.tolist(), strict=True)]
-    columns = list(zip(*rows, strict=True)) or [()] * 5
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                      ["bucket", "id", "start", "pivot", "segment"])
+            found.append(np.stack([key.astype(np.int64), np.full(len(p), i), first, p - first, last - first]))
+            segments += [data[s:e] for s, e in zip(first.tolist(), last.tolist(), strict=True)]
+    key, ids, start, pivots, sizes = np.concatenate(found, axis=1)
+    bucket = key % buckets
+    # Within a bucket similar segments stand together, so that they compress.
+    return _batch([(int(bucket[p[0]]), *(_planes(c[p]) for c in (ids, start, pivots, sizes)), b"".join([segments[k] for k in p]))
+                   for p in _parts(bucket, np.lexsort((key, bucket)))], ["bucket", "ids", "at", "pivots", "sizes", "segments"])
 
 
 def repeated_strings(segments: list[bytes], pivots: np.ndarray, owners: np.ndarray,
@@ -242,15 +247,17 @@ def repeated_strings(segments: list[bytes], pivots: np.ndarray, owners: np.ndarr
 
 def _repeats(table: pa.Table, length: int) -> pa.Table:
     """The spans of a bucket of segments that a document with a smaller id also has."""
-    ids = table["id"].to_numpy()
-    row, start = repeated_strings(table["segment"].to_pylist(), table["pivot"].to_numpy(), ids, length)
-    start = table["start"].to_numpy()[row] + start
-    return pa.table(_ranges(*_merged(ids[row], start, start + length)), names=["id", "starts", "ends"])
+    ids, at, pivots, sizes = _unpacked(table, "ids", "at", "pivots", "sizes")
+    text, ends = b"".join(table["segments"].to_pylist()), np.cumsum(sizes)
+    segments = [text[s:e] for s, e in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+    row, start = repeated_strings(segments, pivots, ids, length)
+    start = at[row] + start
+    return _spans(*_merged(ids[row], start, start + length))
 
 
 def _by_id(spans: DataFrame) -> DataFrame:
     return spans.groupBy(F.col("id").alias("_id")).agg(
-        *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -259,21 +266,23 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     Every byte goes that lies in a string of ``length`` bytes which also starts in a document with a
     smaller key; strings are judged on the input.  Keys are integers; null texts count as empty.
     Rows without a key keep their text, and rows with the same key do not count as repeats of each other.
+    A key should name one text: what is found in one of its texts is removed at the same bytes of all of them.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("data"))
     keyed = rows.where("id IS NOT NULL")
     total = keyed.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     gram_buckets = 1 + total // GRAM_BUCKET
-    found = materialize(
-        map_batches(keyed, lambda: lambda b: _packed_runs(b, length, gram_buckets), _PACKED)
-        .groupBy("bucket").applyInArrow(_judged_runs, _FOUND))
+    path = f"{work_area(docs.sparkSession, 'passages')}/runs.parquet"
+    (map_batches(keyed, lambda: lambda b: _packed_runs(b, length, gram_buckets), _PACKED)
+     .groupBy("bucket").applyInArrow(_judged_runs, _FOUND).write.parquet(path))
+    found = docs.sparkSession.read.parquet(path)
     compared = found.where("compare")
-    buckets = 1 + 2 * (compared.agg(F.sum(F.size("starts"))).first()[0] or 0) // BUCKET
-    near = (keyed.join(_by_id(compared), F.col("id") == F.col("_id")).select("id", "data", "starts", "ends"))
+    buckets = 1 + 2 * compared.count() // BUCKET
+    near = keyed.join(_by_id(compared), F.col("id") == F.col("_id")).select("id", "data", "starts", "ends")
     repeats = (map_batches(near, lambda: lambda b: _segments(b, length, buckets),
-                           "bucket long, id long, start long, pivot int, segment binary")
-               .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, starts array<bigint>, ends array<bigint>"))
+                           "bucket long, ids binary, at binary, pivots binary, sizes binary, segments binary")
+               .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long"))
     spans = _by_id(found.where("NOT compare").drop("compare").unionByName(repeats))
 
     def prepare_removal():
@@ -281,8 +290,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             counts, kept = [], []
             for data, starts, ends in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 edge = np.zeros(len(data) + 1, np.int64)
-                np.add.at(edge, np.array(starts or [], np.int64), 1)
-                np.subtract.at(edge, np.array(ends or [], np.int64), 1)
+                np.add.at(edge, np.minimum(np.array(starts or [], np.int64), len(data)), 1)
+                np.subtract.at(edge, np.minimum(np.array(ends or [], np.int64), len(data)), 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 counts.append((len(data), int(gone.sum()), spans))
