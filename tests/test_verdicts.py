@@ -170,3 +170,14 @@ def test_render_context(spark):
     got = [r.c for r in df.select(render_context("t", "b", "n").alias("c")).collect()]
     assert got == ["Ada Example\n\nBody.\n\n# Recent News:\n",
                    "Ada Example\n\nBody.\n\n# Recent News:\na\nb"]
+
+
+def test_verdict_pages_match_titles_written_differently(spark):
+    verdicts = spark.createDataFrame(
+        [("1", "Zo\u00eb Doe"), ("2", " ZOE\u0308  doe "), ("3", "Zoe Doe"), ("4", "Jane Doe")], "id string, title string")
+    pages = spark.createDataFrame(
+        [(7, 0, "Zo\u00eb_Doe"), (8, 0, "zo\u00eb_doe"), (9, 1, "Zoe_Doe"), (10, 0, "Jane_Doe")],
+        "page_id long, page_namespace int, page_title string")
+    rows = ver.verdict_pages(verdicts, pages).collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        ("1", 7, True), ("1", 8, False), ("2", 7, False), ("2", 8, False), ("3", None, None), ("4", 10, True)]

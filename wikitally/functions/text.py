@@ -20,6 +20,14 @@ def display_title(col: ColumnOrName) -> Column:
     return F.translate(_col(col), "_", " ")
 
 
+def title_key(col: ColumnOrName) -> Column:
+    """What differently written forms of a title share: underscores, case, composed accents and white space aside."""
+    lowered = F.lower(display_title(col))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), lowered, F.lit(False))
+    plain = F.when(lowered.rlike(r"[^\x00-\x7F]"), composed).otherwise(lowered)
+    return F.regexp_replace(F.regexp_replace(plain, r"(?U)\s+", " "), "^ | $", "")
+
+
 def body_length(col: ColumnOrName) -> Column:
     """Length in Unicode code points (not bytes), as a bigint."""
     return F.char_length(_col(col)).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wikitally.functions import verdicts as vf
 from wikitally.functions.keys import seeded_order
-from wikitally.functions.text import display_title
+from wikitally.functions.text import display_title, title_key
 
 VERDICT_COLUMNS = ("id", "title", "canceled", "revocable", "confidence", "rationale",
                    "penance", "dimension")
@@ -50,6 +50,19 @@ def audit_verdicts(verdicts: DataFrame) -> DataFrame:
     return verdicts.filter((F.col("canceled") == F.lit(False)) & F.col("penance").isNotNull())
 
 
+def verdict_pages(verdicts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each verdict with every article whose title is the same but for its way of writing.
+
+    ``exact`` tells whether the titles are equal as they stand; verdicts without an article keep one row.
+    """
+    articles = (pages.where("page_namespace = 0")
+                .select("page_id", display_title("page_title").alias("_title"))
+                .withColumn("_key", title_key("_title")))
+    return (verdicts.select("id", "title", title_key("title").alias("_own"))
+            .join(articles, F.col("_own") == F.col("_key"), "left")
+            .select("id", "page_id", (F.col("title") == F.col("_title")).alias("exact")))
+
+
 def public_verdicts(verdicts: DataFrame) -> DataFrame:
     """What the public API exposes: every field but ``revocable``."""
     return verdicts.select(*vf.PUBLIC_COLUMNS)

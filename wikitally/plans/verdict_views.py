@@ -38,6 +38,11 @@ def audit_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return ver.audit_verdicts(_verdicts(spark, root))
 
 
+def verdict_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The articles that each verdict is about, also where the titles are written differently."""
+    return ver.verdict_pages(_verdicts(spark, root), read_table(spark, root, "wiki_page"))
+
+
 def public_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return ver.public_verdicts(_verdicts(spark, root))
 
@@ -233,3 +238,10 @@ FROM (SELECT dimension, CAST(count(*) FILTER (WHERE canceled) AS BIGINT) AS canc
              avg(confidence) AS average_confidence, CAST(count(*) AS BIGINT) AS total_count
       FROM verdicts GROUP BY dimension) s
 """
+
+_TITLE_KEY = r"trim(regexp_replace(nfc_normalize(lower(replace({}, '_', ' '))), '[\s\p{{Z}}]+', ' ', 'g'))"
+VERDICT_PAGES_SQL = f"""
+WITH p AS (SELECT page_id, replace(page_title, '_', ' ') AS page_title FROM wiki_page WHERE page_namespace = 0)
+SELECT v.id, p.page_id, v.title = p.page_title AS exact
+FROM verdicts v LEFT JOIN p ON {_TITLE_KEY.format('v.title')} = {_TITLE_KEY.format('p.page_title')}
+"""
