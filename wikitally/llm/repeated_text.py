@@ -14,8 +14,12 @@ that stand together and have the first ``length`` bytes in common are repeats of
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from wikitally.sources.storage import work_area
 GRAM = 16
 #: Bytes of text whose grams meet in one bucket on average.
 GRAM_BUCKET = 8_000_000
+#: Bytes of text that a task works on at a time; a longer text is taken alone.
+PART_BYTES = 12_000_000
 #: Segments that a bucket holds on average.
 BUCKET = 20_000
 
@@ -255,6 +261,19 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     return _spans(*_merged(ids[row], start, start + length))
 
 
+def _map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``work`` to parts of the batches that hold about ``PART_BYTES`` of text each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64)) // PART_BYTES
+            cuts = [*_starts(part).tolist(), batch.num_rows] if batch.num_rows else []
+            for first, last in pairwise(cuts):
+                yield work(batch.slice(first, last - first))
+
+    return texts.mapInArrow(run, schema)
+
+
 def _by_id(spans: DataFrame) -> DataFrame:
     return spans.groupBy(F.col("id").alias("_id")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -274,13 +293,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     total = keyed.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     gram_buckets = 1 + total // GRAM_BUCKET
     path = f"{work_area(docs.sparkSession, 'passages')}/runs.parquet"
-    (map_batches(keyed, lambda: lambda b: _packed_runs(b, length, gram_buckets), _PACKED)
+    (_map_texts(keyed, lambda b: _packed_runs(b, length, gram_buckets), _PACKED)
      .groupBy("bucket").applyInArrow(_judged_runs, _FOUND).write.parquet(path))
     found = docs.sparkSession.read.parquet(path)
     compared = found.where("compare")
     buckets = 1 + 2 * compared.count() // BUCKET
     near = keyed.join(_by_id(compared), F.col("id") == F.col("_id")).select("id", "data", "starts", "ends")
-    repeats = (map_batches(near, lambda: lambda b: _segments(b, length, buckets),
+    repeats = (_map_texts(near, lambda b: _segments(b, length, buckets),
                            "bucket long, ids binary, at binary, pivots binary, sizes binary, segments binary")
                .groupBy("bucket").applyInArrow(lambda t: _repeats(t, length), "id long, start long, end long"))
     spans = _by_id(found.where("NOT compare").drop("compare").unionByName(repeats))
