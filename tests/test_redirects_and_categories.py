@@ -64,6 +64,16 @@ def test_links_of_a_hot_category_are_dealt_to_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_repeated_titles_are_not_broadcast(spark):
+    links = spark.createDataFrame([(1, 1, "page")], "cl_from long, cl_target_id long, cl_type string")
+    titles = spark.createDataFrame([(1, bytearray(b"Big"))], "lt_id long, lt_title binary")
+    pages = spark.createDataFrame([(1, 0)], "page_id long, page_namespace int")
+    members = popularity.category_memberships(links, titles, pages)
+    assert members.collect() == [("Big", 1)]
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [cl_target_id" in plan and "BroadcastHashJoin [cl_target_id" not in plan
+
+
 def reply(number, model, page, toxic, revocable=False, penance=None):
     """A made-up model reply for the test."""
     content = json.dumps({"is_toxic": toxic, "revocable": revocable, "rationale": "r", "penance": penance})
