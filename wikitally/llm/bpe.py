@@ -7,6 +7,7 @@ white space runs reach over such a cut, or that may hold a special token, are en
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 from collections.abc import Callable
@@ -52,6 +53,12 @@ class PieceCache:
         self.value, self.limit = value, limit
         self.known: dict[str, Any] = {}
 
+    def fresh(self) -> PieceCache:
+        """The same encoder with a memory of its own, empty at first, which goes when it does."""
+        other = copy.copy(self)
+        other.known = {}
+        return other
+
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 

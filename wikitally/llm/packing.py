@@ -88,7 +88,7 @@ def _id_bytes(ids: list[int]) -> bytes:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> PieceCache:
-    """Kept for all tasks of a worker process."""
+    """Kept for all tasks of a worker process; each task remembers its own pieces."""
     return PieceCache(path, _id_bytes)
 
 
@@ -103,7 +103,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: i
     columns = [key, "piece", "start", "length", "ids_crc32"]
 
     def prepare():
-        cache, end = _encoder(tokenizer_path), _id_bytes([end_id])
+        cache, end = _encoder(tokenizer_path).fresh(), _id_bytes([end_id])
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             row, found = [], []

@@ -6,6 +6,7 @@ token, their own, count 1 wherever they stand as a word.  Only other words are m
 
 from __future__ import annotations
 
+import copy
 import functools
 
 import pyarrow as pa
@@ -29,6 +30,12 @@ class TokenCounter:
         alone = tokenizer.encode_batch([s for _, s in spaced], add_special_tokens=False)
         return frozenset(s[1:] for (i, s), e in zip(spaced, alone, strict=True) if e.ids == [i])
 
+    def fresh(self) -> TokenCounter:
+        """The same counter without the pieces remembered so far."""
+        other = copy.copy(self)
+        other.pieces = self.pieces.fresh()
+        return other
+
     def count(self, text: str) -> int:
         known = self.pieces.known
         if len(known) < len(self.whole):
@@ -38,7 +45,7 @@ class TokenCounter:
 
 @functools.lru_cache(maxsize=1)
 def _counter(path: str) -> TokenCounter:
-    """Kept for all tasks of a worker process."""
+    """Kept for all tasks of a worker process; each task remembers its own pieces."""
     return TokenCounter(path)
 
 
@@ -51,7 +58,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text",
     rows = docs.select(*keep, docs[text].cast("string").alias("_counted_text"))
 
     def prepare():
-        counter = _counter(tokenizer_path)
+        counter = _counter(tokenizer_path).fresh()
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
